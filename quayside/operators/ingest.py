@@ -43,7 +43,7 @@ from quayside.plans.evolution import (
     RunOutcome,
     SchemaVersion,
 )
-from quayside.plans.schedule import RUN_IDX, assign_runs
+from quayside.plans.schedule import RUN_IDX, assign_runs, int_map
 from quayside.session import merge_schema_default
 from quayside.sources.landing import LandingZone
 
@@ -296,7 +296,7 @@ class StreamIngest(TargetJob):
         next_id = self._batch_ids()
         batch_of_run = {idx: next_id + i for i, idx in enumerate(sorted(per_run))}
         if batch_of_run:
-            mapping = F.create_map(*[x for k, v in batch_of_run.items() for x in (F.lit(k), F.lit(v))])
+            mapping = int_map(batch_of_run)
             assigned = assigned.withColumn("batch_id", F.element_at(mapping, F.col(RUN_IDX)).cast("int"))
         else:
             assigned = assigned.withColumn("batch_id", F.lit(None).cast("int"))
@@ -323,7 +323,7 @@ class StreamIngest(TargetJob):
         run_of_idx = {i: r.run_id for i, r in enumerate(runs)}
         read_ids = [b for o in outcomes for b in o.read]
         if read_ids:
-            run_map = F.create_map(*[x for i, rid in run_of_idx.items() for x in (F.lit(i), F.lit(rid))])
+            run_map = int_map(run_of_idx)
             self.state.append(
                 "reads",
                 assigned.where(F.col("batch_id").isin(read_ids)).select(
@@ -423,9 +423,9 @@ class CopyInto(TargetJob):
         if not taking:
             log_runs(self.state, outcomes)
             return outcomes
-        bmap = F.create_map(*[x for k, v in batch_of.items() for x in (F.lit(k), F.lit(v))])
-        lmap = F.create_map(*[x for k, v in load_of.items() for x in (F.lit(k), F.lit(v))])
-        rmap = F.create_map(*[x for i, r in enumerate(runs) for x in (F.lit(i), F.lit(r.run_id))])
+        bmap = int_map(batch_of)
+        lmap = int_map(load_of)
+        rmap = int_map({i: r.run_id for i, r in enumerate(runs)})
         assigned = assigned.withColumn("batch_id", F.element_at(bmap, F.col(RUN_IDX)).cast("int")).withColumn(
             LOAD_ID, F.element_at(lmap, F.col(RUN_IDX)).cast("int")
         )

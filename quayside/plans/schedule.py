@@ -24,10 +24,19 @@ RUN_IDX = "_run_idx"
 
 def run_index(landed_at, runs: list[Run]):
     """0-based index of the first run starting at or after ``landed_at``; len(runs) if none."""
-    starts = F.array(*[F.lit(r.started_at).cast("timestamp_ntz") for r in runs]) if runs else F.array().cast("array<timestamp_ntz>")
+    if not runs:
+        return F.lit(0)
+    starts = F.expr("array(" + ", ".join(f"TIMESTAMP_NTZ'{r.started_at.isoformat(sep=' ')}'" for r in runs) + ")")
     return F.size(F.filter(starts, lambda s: s < landed_at))
 
 
+def int_map(pairs: dict[int, int]):
+    """A literal ``map<int, bigint>`` built as one SQL expression."""
+    if not pairs:
+        return F.expr("map()").cast("map<int,bigint>")
+    return F.expr("map(" + ", ".join(f"{int(k)}, {int(v)}L" for k, v in pairs.items()) + ")")
+
+
 def assign_runs(files: DataFrame, runs: list[Run], taken_paths: DataFrame | None = None) -> DataFrame:
     """Mark, for each file version, the run that takes it.
 
