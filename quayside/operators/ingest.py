@@ -387,8 +387,19 @@ class CopyInto(TargetJob):
     def _source_rows(self, parsed: DataFrame, keys: list[str], table: Table) -> DataFrame:
         """Rows as the select list sees them: every field as text, then the select list, then the table's columns."""
         names = sorted(set(keys) | set(table.column_names))
-        src = parsed.where(is_row(F.col("_kind"))).select(*J.text_columns(F.col("_obj"), names), LOAD_ID)
-        selected = src.selectExpr(*(self.spec.select_list or ["*"]), LOAD_ID)
+        rows = parsed.where(is_row(F.col("_kind")))
+        for _ in range(64):
+            src = rows.select(*J.text_columns(F.col("_obj"), names), LOAD_ID)
+            try:
+                selected = src.selectExpr(*(self.spec.select_list or ["*"]), LOAD_ID)
+                break
+            except AnalysisException as e:
+                # A field no loaded record has reads as null, like any absent key.
+                params = e.getMessageParameters() or {}
+                missing = params.get("objectName", "").strip("`")
+                if e.getCondition() != "UNRESOLVED_COLUMN.WITH_SUGGESTION" or not missing or missing in names:
+                    raise
+                names.append(missing)
         keep = [c for c in selected.columns if c in set(table.column_names)]
         return selected.select(*[F.col(f"`{c}`") for c in keep], LOAD_ID)
 
