@@ -208,10 +208,12 @@ def typed_rows(parsed: DataFrame, file_format: str, columns: list[tuple[str, str
 
 
 def _range_layout(df: DataFrame, rows: int, spark: SparkSession) -> DataFrame:
-    """Cluster rows by load before writing, so each task writes one or two load partitions.
+    """Cluster lines by load before parsing and writing, so each task writes one or two load partitions.
 
     Range partitioning on (load, file, line) keeps tasks balanced even when a
-    single load or file holds most rows, which hash partitioning by load would not.
+    single load or file holds most rows, which hash partitioning by load would
+    not.  It is applied to the raw lines, so the boundary sampling does not
+    parse them.
     """
     per_task = 2_000_000
     n = max(spark.sparkContext.defaultParallelism, (rows + per_task - 1) // per_task, 1)
@@ -344,8 +346,8 @@ class StreamIngest(TargetJob):
             table.widen(st.table_columns, _ts(last) if last else None)
         if commit_ids:
             rows = sum(stats[b].nonblank for b in commit_ids if b in stats)
-            data = parsed.where(F.col("batch_id").isin(commit_ids)).withColumn(LOAD_ID, F.col("batch_id"))
-            data = _range_layout(data, rows, spark)
+            data = lines.where(F.col("batch_id").isin(commit_ids)).withColumn(LOAD_ID, F.col("batch_id"))
+            data = parse_lines(_range_layout(data, rows, spark), spec.file_format)
             table.write_loads(typed_rows(data, spec.file_format, st.table_columns))
         crashed = set()
         if crash_at is not None and outcomes and outcomes[-1].run_id == crash_at:
@@ -454,7 +456,8 @@ class CopyInto(TargetJob):
             "file_id", "path", "name", "size", "modification_time", F.col("landed_at").cast("timestamp_ntz"),
         )
         try:
-            table.write_loads(self._source_rows(_range_layout(parsed, rows, spark), keys, table))
+            laid_out = parse_lines(_range_layout(lines, rows, spark), "json")
+            table.write_loads(self._source_rows(laid_out, keys, table))
         except Exception as e:
             if not _is_data_error(e):
                 raise
