@@ -27,6 +27,10 @@ from pyspark.sql import types as T
 from quayside.llm.text_arrays import blocks, ragged, words_of
 
 
+# The words of so much text are encoded together.
+VOCABULARY_BYTES = 12_000_000
+
+
 def _byte_characters() -> list[str]:
     """The printable character that stands for each byte: itself where Latin-1 prints it, else one from 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -175,6 +179,10 @@ class BytePairTokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of token ids for every text; an empty list for null."""
+        out = [self._encode(part) for _, part in blocks(texts, VOCABULARY_BYTES)]
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
         parts, counts = [], []
         for _, block in blocks(texts):
             words = words_of(block)
@@ -184,8 +192,6 @@ class BytePairTokenizer:
             own = pa.StringArray.from_buffers(len(size), pa.py_buffer(offsets), pa.py_buffer(letters))
             parts.append(own.dictionary_encode())
             counts.append(words.counts())
-        if not parts:
-            return pa.array([], pa.list_(pa.int32()))
         parts = pa.chunked_array(parts).unify_dictionaries().chunks
         ids, size = self.encode_vocabulary(parts[0].dictionary.to_pylist())
         ids, start = ids.astype(np.int32), np.cumsum(size) - size

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, language, quality, toxicity
+from quayside.llm import bpe, language, near_duplicates, quality, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(model).alias("p"))
     names = {c: f"{c}_score" for c in model.categories}
     return scored.select("doc_id", "held_out", *[F.col(f"p.{c}").alias(n) for c, n in names.items()], (F.col("p.toxic") >= toxicity.THRESHOLD).alias("toxic"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(spark, table(spark, data_dir, "documents"))
