@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, language, near_duplicates, quality, toxicity
+from quayside.llm import bpe, decontaminate, language, near_duplicates, quality, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(spark, table(spark, data_dir, "documents"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    return decontaminate.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
