@@ -42,18 +42,21 @@ def word_hashes(text: str | Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def shingles(hashes: Column, words: int | Column) -> Column:
+def shingles(hashes: Column, words: int) -> Column:
     """Hashes of every run of ``words`` words; empty for shorter texts."""
-    words = F.lit(words)
-    runs = lambda h: F.transform(F.sequence(F.lit(1), F.size(h) - words + 1), lambda i: F.xxhash64(F.slice(h, i, words)))
-    return let(hashes, lambda h: F.when(F.size(h) >= words, runs(h)).otherwise(F.array().cast("array<bigint>")))
+
+    def runs(h: Column) -> Column:
+        from_each = F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, words)]))
+        return F.slice(from_each, F.lit(1), F.greatest(F.size(h) - (words - 1), F.lit(0)))
+
+    return let(hashes, runs)
 
 
 def simhash(hashes: Column) -> Column:
     """The 64-bit fingerprint whose bits are the majority of the words' hash bits."""
 
     def bit(h: Column, k: Column) -> Column:
-        votes = F.aggregate(h, F.lit(0), lambda n, x: n + F.expr("1") - 2 * F.getbit(x, k).cast("int"))
+        votes = F.aggregate(h, F.lit(0), lambda n, x: n + 1 - 2 * F.getbit(x, k).cast("int"))
         return F.when(votes < 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), k)).otherwise(F.lit(0).cast("bigint"))
 
     return let(hashes, lambda h: F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("bigint"), lambda n, k: n.bitwiseOR(bit(h, k))))
@@ -79,31 +82,36 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing; rows that repeat an id count as one document of that id.
     """
     items = benchmark.select("item_id", word_hashes("text").alias("item")).where(F.size("item") > 0)
-    items = items.select("item_id", "item", F.size("item").alias("length"), F.least(F.size("item"), F.lit(SHINGLE_WORDS)).alias("width"))
-    stats = items.groupBy("width").agg(F.sum("length").alias("words")).collect()
-    hint = F.broadcast if BLOCKS * sum(r["words"] for r in stats) <= BROADCAST_ROWS else (lambda df: df)
+    items = items.withColumn("length", F.size("item"))
+    width = F.least("length", F.lit(SHINGLE_WORDS)).alias("width")
+    words = {r["width"]: r["words"] for r in items.groupBy(width).agg(F.sum("length").alias("words")).collect()}
+    hint = F.broadcast if BLOCKS * sum(words.values()) <= BROADCAST_ROWS else (lambda df: df)
+    matches = _matches(documents, items.where(F.col("length") >= SHINGLE_WORDS), SHINGLE_WORDS, hint)
+    for short in sorted(words.keys() - {SHINGLE_WORDS}):
+        matches = matches.union(_matches(documents, items.where(F.col("length") == short), short, hint))
+    best = matches.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("position")).alias("p"))).alias("best"))
+    return best.select("doc_id", "item_id", (-F.col("best.p")).alias("position"), "best.similarity")
+
 
+def _matches(documents: DataFrame, items: DataFrame, width: int, hint: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Windows that match an item in shingles of ``width`` words: ``doc_id, item_id, position, similarity``."""
+    # A row is known by its id and its text, as ids may be null or repeat.
     key = ["doc_id", F.xxhash64("text").alias("text_key")]
-    sought = items.select("length", "width", F.posexplode(shingles(F.col("item"), F.col("width"))).alias("offset", "shingle")).distinct()
-    starts = None
-    for width in sorted(r["width"] for r in stats):
-        runs = documents.select(*key, F.posexplode(shingles(word_hashes("text"), width)).alias("at", "shingle"))
-        found = runs.join(hint(sought.where(F.col("width") == width).drop("width")), "shingle")
-        found = found.select("doc_id", "text_key", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("position"), "length")
-        starts = found if starts is None else starts.union(found)
-    if starts is None:
-        return documents.limit(0).select("doc_id", F.lit(None).cast("bigint").alias("item_id"), F.lit(0).alias("position"), F.lit(0.0).alias("similarity"))
-
-    starts = starts.distinct().groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(F.collect_set(F.struct("position", "length")).alias("windows"))
+    sought = items.select("length", F.posexplode(shingles(F.col("item"), width)).alias("offset", "shingle")).distinct()
+    runs = documents.select(*key, F.posexplode(shingles(word_hashes("text"), width)).alias("at", "shingle"))
+    position = F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("position")
+    starts = runs.join(hint(sought), "shingle").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.struct(position, "length").alias("w"))
+    starts = starts.groupBy("id", "key").agg(F.collect_set("w").alias("windows"))
+
+    def cut(h: Column) -> Column:
+        return F.transform("windows", lambda w: F.struct(w["position"].alias("position"), w["length"].alias("length"), F.slice(h, w["position"] + 1, w["length"]).alias("words")))
+
     texts = documents.select(*key, "text").join(starts, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")))
-    cut = lambda h: F.transform("windows", lambda w: F.struct(w["position"].alias("position"), w["length"].alias("length"), F.slice(h, w["position"] + 1, w["length"]).alias("words")))
     windows = texts.select("doc_id", F.explode(let(word_hashes("text"), cut)).alias("w")).select("doc_id", "w.*")
     windows = windows.withColumn("window_print", simhash(F.col("words"))).withColumn("block", _block("window_print"))
     prints = items.withColumn("item_print", simhash(F.col("item"))).withColumn("block", _block("item_print"))
 
     near = F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     pairs = windows.join(hint(prints), ["length", "block"]).where(near)
-    similarity = weighted_similarity(shingles(F.col("words"), F.col("width")), shingles(F.col("item"), F.col("width")))
-    matches = pairs.withColumn("similarity", similarity).where(F.col("similarity") >= SIMILARITY)
-    best = matches.groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("position")).alias("p"))).alias("best"))
-    return best.select("doc_id", "item_id", (-F.col("best.p")).alias("position"), "best.similarity")
+    similarity = weighted_similarity(shingles(F.col("words"), width), shingles(F.col("item"), width))
+    return pairs.select("doc_id", "item_id", "position", similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
