@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, jobs, language, toxicity
+from quayside.llm import bpe, decontaminate, jobs, language, near_duplicates, toxicity
 from quayside.session import shared_root
 
 
@@ -27,6 +27,17 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return docs.withColumn("_language", language.predict_language(model)).where("_language.accepted").drop("_language")
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of every group of near copies."""
+    return near_duplicates.drop_near_duplicates(spark, docs)
+
+
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that contain an item of the benchmark."""
+    leaks = decontaminate.contaminated(docs, jobs.table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_id")).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+
+
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's token ids, ready for training."""
     ids = docs.select("doc_id", "lang", "source", bpe.encode(jobs.tokenizer()).alias("ids"))
@@ -36,6 +47,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("toxicity", keep_civil),
     ("language", keep_identified),
+    ("near_duplicates", keep_one_of_each),
+    ("decontamination", keep_uncontaminated),
     ("tokenize", tokenize),
 ]
 

@@ -12,7 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import bpe, decontaminate, language, near_duplicates, quality, toxicity
+from quayside.llm import (
+    bpe,
+    decontaminate,
+    language,
+    near_duplicates,
+    quality,
+    top_k,
+    toxicity,
+    url_filter,
+)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,9 +77,23 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    return near_duplicates.near_duplicates(spark, table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicates(spark, table(spark, data_dir, "documents")).drop("text_key", "component")
 
 
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontaminate.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rules and else by its words."""
+    allow, block = ["org/", "com/fr/"], ["example.org/es/", "example.org/en/1", "com/de/"]
+    return url_filter.judge_urls(table(spark, data_dir, "pages"), allow, block)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most similar embeddings of every fiftieth one, by integer inner product."""
+    embeddings = table(spark, data_dir, "embeddings")
+    vectors = embeddings.select(F.col("vec_id").alias("id"), top_k.whole_numbers("embedding").alias("vector"))
+    best = top_k.exact_top_k(spark, vectors, vectors.where(F.col("id") % 50 == 0), k=5)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

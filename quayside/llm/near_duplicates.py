@@ -167,12 +167,13 @@ def _nodes(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+    """One row per document: ``doc_id, n_shingles, component_id, kept, text_key, component``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and
     ``kept`` marks the document that bears it.  Null, empty and blank texts have
     no shingles and stand alone.  Rows with a null id take part; such a row is
-    kept only if its whole component has no id.
+    kept only if its whole component has no id.  ``text_key`` is a hash of the
+    text, and ``component`` names the component also where ids are null.
     """
     text_key = F.xxhash64("text").alias("text_key")
     sets = cut_lineage(spark, documents.select("doc_id", text_key, sketched("text").alias("s")).select("doc_id", "text_key", "s.*"))
@@ -197,8 +198,25 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     linked = connected_components(spark, links).withColumnRenamed("node", "item")
     rooted = items.select("item", "least_id").join(linked, "item", "left").withColumn("root", F.coalesce("root", "item"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "root").select("item", "component_id")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
     # Rows without shingles must not meet in the join, however many there are.
-    full = sets.where("n_shingles > 0").join(named, "item").select("doc_id", "n_shingles", "component_id")
-    alone = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return full.union(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+    full = sets.where("n_shingles > 0").join(named.select("item", "component_id", F.col("root").alias("component")), "item")
+    alone = sets.where("n_shingles = 0").withColumn("component_id", F.col("doc_id")).withColumn("component", F.lit(None).cast("binary"))
+    columns = ["doc_id", "n_shingles", "component_id"], ["text_key", "component"]
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return full.unionByName(alone, allowMissingColumns=True).select(*columns[0], kept, *columns[1])
+
+
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The documents without their near copies: of each component, the row with the smallest id stays.
+
+    Of rows that repeat both id and text, one stays.  Texts without words all stay.
+    """
+    groups = near_duplicates(spark, documents).where(F.col("component").isNotNull())
+    first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("f"))
+    first = first.select(F.col("f.doc_id").alias("_id"), F.col("f.text_key").alias("_text"))
+    keyed = documents.withColumn("_key", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text"))
+    wordy = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    chosen = keyed.where(wordy).join(first, same, "left_semi").dropDuplicates(["doc_id", "_key"])
+    return chosen.drop("_key").unionByName(documents.where(~wordy))
