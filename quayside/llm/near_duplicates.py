@@ -36,9 +36,8 @@ ENTRIES = 12
 SKETCH = 64
 # Sketches agree this often, or the pair is no candidate: 4.5 standard deviations below the threshold.
 SKETCH_MATCHES = int(SKETCH * SIMILARITY / 100 - 4.5 * (SKETCH * 0.85 * 0.15) ** 0.5)
-SMALL_NODE = 800
-DEPTH = 4
-BRANCHES = 2
+SMALL_NODE = 2_000
+DEPTH = 3
 # A cluster is confirmed in parts of about so many items and shingles.
 PART_ITEMS = 1_500
 PART_SHINGLES = 1_000_000
@@ -158,8 +157,8 @@ def _nodes(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         if depth == DEPTH:
             deep = large.select(F.col("item").alias("a"), "b")
             break
-        # Each node draws the places of the sketch by which its items branch.
-        place = F.explode(F.array(*[F.pmod(F.xxhash64("node", F.lit(100 * depth + k)), F.lit(SKETCH)) for k in range(BRANCHES)]))
+        # Each node draws the place of the sketch by which its items branch.
+        place = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(SKETCH))
         branch = large.select("node", "item").join(items.select("item", "sketch"), "item").withColumn("place", place)
         token = F.expr("substring(sketch, cast(2 * place + 1 as int), 2)")
         level = branch.select("item", F.xxhash64("node", "place", token).alias("node"))
