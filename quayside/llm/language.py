@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.llm.linear import FEATURE_TYPE, Examples, collect_examples, feature_struct, labelled_sample
+from quayside.llm.linear import FEATURE_TYPE, Examples, feature_struct, fit_in_task, labelled_sample
 from quayside.llm.text_arrays import blocks, words_of
 
-SAMPLE_PER_LANGUAGE = 1_500
+SAMPLE_PER_LANGUAGE = 400
 UNDETERMINED = "und"
 
 _BUCKET_BITS = 16
@@ -98,7 +98,7 @@ def fit_language(documents: DataFrame, labels: DataFrame, per_language: int = SA
     pieces = sample.select(
         "label", F.posexplode(F.array("text", last_line)).alias("piece", "text"), "doc_id"
     ).select(F.xxhash64("doc_id", "piece").alias("doc_id"), "label", "text").where(F.col("text").rlike(_HAS_LETTER))
-    return _train(collect_examples(pieces, subword_features))
+    return fit_in_task(pieces, subword_features, _train)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:

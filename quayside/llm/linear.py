@@ -7,8 +7,10 @@ so a fitted model is a short sorted list of hashes with their weights.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+Model = TypeVar("Model")
+
 _INDEX_BITS = 20
 
 
@@ -113,15 +117,28 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     return sample, {k: v / total for k, v in counts.items()}
 
 
-def collect_examples(sample: DataFrame, features: Callable) -> Examples:
-    """Compute the features of a bounded sample on the executors and gather them.
+def fit_in_task(sample: DataFrame, features: Callable, fit: Callable[[Examples], Model]) -> Model:
+    """Fit a model to the features of a bounded sample in one task, and return the model alone.
 
-    ``features`` is a column function from text to ``FEATURE_TYPE``.
+    ``features`` is a column function from text to ``FEATURE_TYPE``.  A text
+    under a repeated ``doc_id`` is taken once.
     """
     rows = sample.select("doc_id", "label", features("text").alias("f")).dropDuplicates(["doc_id"])
-    table = rows.select("doc_id", "label", "f.keys", "f.values").toArrow().combine_chunks().sort_by("doc_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.dumps(fit(_examples(list(batches))))
+        yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
+
+    fitted = rows.select("doc_id", "label", "f.keys", "f.values").repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else fit(_examples([]))
+
+
+def _examples(batches: list[pa.RecordBatch]) -> Examples:
+    if not sum(b.num_rows for b in batches):
+        return Examples(np.zeros(1, np.int64), np.zeros(0, np.uint64), np.zeros(0), np.zeros(0), np.zeros(0))
+    table = pa.Table.from_batches(batches).sort_by("doc_id")
+    keys, values = table["keys"].combine_chunks(), table["values"].combine_chunks()
     label = np.array(table["label"].to_pylist())
-    keys, values = (table[c].combine_chunks() if table.num_rows else pa.array([], pa.list_(pa.int64())) for c in ("keys", "values"))
     first = np.concatenate([[0], np.cumsum(keys.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
     return Examples(first, keys.flatten().to_numpy().view(np.uint64), values.flatten().to_numpy().astype(np.float64), label, np.ones(len(label)))
 
@@ -137,7 +154,7 @@ def against_rest(x: Examples, positive, shares: dict) -> Examples:
 
 
 def feature_struct(first: np.ndarray, keys: np.ndarray, values: np.ndarray) -> pa.StructArray:
-    """Features of a batch in the form that ``collect_examples`` reads."""
+    """Features of a batch in the form that ``fit_in_task`` reads."""
     at = pa.array(first, pa.int32())
     return pa.StructArray.from_arrays(
         [pa.ListArray.from_arrays(at, pa.array(keys.view(np.int64))), pa.ListArray.from_arrays(at, pa.array(values.astype(np.float32)))],

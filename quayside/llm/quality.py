@@ -20,15 +20,15 @@ from quayside.llm.linear import (
     FEATURE_TYPE,
     HashedWeights,
     against_rest,
-    collect_examples,
     feature_struct,
     fit_ftrl,
+    fit_in_task,
     labelled_sample,
     sigmoid,
 )
 from quayside.llm.text_arrays import Words, blocks, mixed, words_of
 
-SAMPLE_PER_CLASS = 2_500
+SAMPLE_PER_CLASS = 1_000
 
 _REPEAT = np.uint64(0x5EED)
 
@@ -70,7 +70,7 @@ def quality_features(texts: pa.Array) -> pa.Array:
 def fit_quality(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> HashedWeights:
     """Learn from ``labels`` (``doc_id, quality``; 1 is good) on at most ``per_class`` documents of each class."""
     sample, shares = labelled_sample(documents, labels, "quality", per_class)
-    return fit_ftrl(against_rest(collect_examples(sample, quality_features), 1, shares), alpha=2.0, l1=0.02)
+    return fit_in_task(sample, quality_features, lambda x: fit_ftrl(against_rest(x, 1, shares), alpha=2.0, l1=0.02))
 
 
 def quality_score(model: HashedWeights, text: str = "text") -> Column:

@@ -25,19 +25,19 @@ from quayside.llm.linear import (
     Examples,
     HashedWeights,
     against_rest,
-    collect_examples,
     feature_struct,
     fit_ftrl,
+    fit_in_task,
     labelled_sample,
     sigmoid,
 )
 from quayside.llm.text_arrays import Words, blocks, mixed, words_of
 
-SAMPLE_PER_CLASS = 2_000
+SAMPLE_PER_CLASS = 1_000
 CATEGORIES = ("toxic", "repeated", "severe")
 FOLDS = 3
-# A text is toxic from this probability on.
-THRESHOLD = 0.5
+# A text is toxic from this probability on: one telling word gives more, and texts without one stay below 0.01.
+THRESHOLD = 0.1
 
 _PREFIXES = (4, 5, 6)
 
@@ -152,8 +152,12 @@ def fit_chain(x: Examples, labels: np.ndarray, categories: tuple[str, ...] = CAT
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Chain:
     """Learn from ``labels`` (``doc_id, toxic``; 1 is toxic) on at most ``per_class`` documents of each class."""
     sample, shares = labelled_sample(documents, labels, "toxic", per_class)
-    x = _common_terms(collect_examples(sample, term_features))
-    return fit_chain(against_rest(x, 1, shares), grades(x))
+
+    def fit(x: Examples) -> Chain:
+        x = _common_terms(x)
+        return fit_chain(against_rest(x, 1, shares), grades(x))
+
+    return fit_in_task(sample, term_features, fit)
 
 
 def toxicity(model: Chain, text: str = "text") -> Column:
