@@ -71,7 +71,7 @@ def with_parsed_lines(lines: DataFrame, value: str = "value") -> DataFrame:
 def value_kind(v: Column) -> Column:
     """Kind of a CSV field, in the terms JSON inference uses."""
     t = F.trim(v)
-    is_int = t.rlike(r"^[+-]?[0-9]+$") & F.try_cast(t, "bigint").isNotNull() if hasattr(F, "try_cast") else t.rlike(r"^[+-]?[0-9]+$")
+    is_int = t.rlike(r"^[+-]?[0-9]+$") & t.try_cast("bigint").isNotNull()
     is_num = t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     is_bool = F.lower(t).isin("true", "false")
     return (

@@ -37,6 +37,7 @@ FILE_PATH_KEY = "_file_path"
 CORRUPT_KEY = "_corrupt_record"
 
 RAW_TYPE = "map<string,variant>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -54,12 +55,16 @@ def is_blank(value: Column | str) -> Column:
 
 
 def parse_object(value: Column | str) -> Column:
-    """Parse a line into ``map<string, variant>``; null unless it is a JSON object.
+    """Parse a line into ``map<string, variant>``; null unless it is exactly one JSON object.
+
+    The line is read as the only element of an array, as text after an object
+    would otherwise be passed over.
 
     Top-level duplicate keys survive in the map, so ``line_kind`` can tell
     them apart; nested values keep their JSON type inside the variant.
     """
-    return F.from_json(trimmed(value), RAW_TYPE)
+    elements = F.from_json(F.concat(F.lit("["), trimmed(value), F.lit("]")), f"array<{RAW_TYPE}>", STRICT_JSON)
+    return F.transform(F.array(elements), lambda e: F.when(F.size(e) == 1, e[0]))[0]
 
 
 def line_kind(value: Column | str, raw: Column | None = None) -> Column:

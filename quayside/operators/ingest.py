@@ -135,6 +135,11 @@ def is_row(kind: F.Column) -> F.Column:
     return ~kind.isin(J.BLANK, C.HEADER)
 
 
+def row_filter(file_format: str) -> F.Column:
+    """``is_row`` as a filter; for JSON on the text alone, so that pushing it down does not parse the lines again."""
+    return ~J.is_blank("value") if file_format == "json" else is_row(F.col("_kind"))
+
+
 def key_stat_columns(file_format: str, v: F.Column) -> list[F.Column]:
     if file_format == "csv":
         kind = C.value_kind(v)
@@ -204,7 +209,7 @@ def typed_rows(parsed: DataFrame, file_format: str, columns: list[tuple[str, str
     if any(n == J.RESCUE_COLUMN for n, _ in columns):
         payload = fmt.rescue_payload(F.col("value"), F.col("_obj"), F.col("_kind"), F.col(path), data)
         cols.append(payload.alias(J.RESCUE_COLUMN))
-    return parsed.where(is_row(F.col("_kind"))).select(*cols, *[c for c in (LOAD_ID,) if c in parsed.columns])
+    return parsed.where(row_filter(file_format)).select(*cols, *[c for c in (LOAD_ID,) if c in parsed.columns])
 
 
 def _range_layout(df: DataFrame, rows: int, spark: SparkSession) -> DataFrame:
@@ -289,8 +294,7 @@ class StreamIngest(TargetJob):
         reads = self.state.reads()
         read_batches = {r.batch_id for r in reads.select("batch_id").distinct().collect()}
         pending_ids = sorted(read_batches - committed)
-        pending_id = pending_ids[-1] if pending_ids else None
-        st = PolicyState(versions=list(versions), table_columns=table.columns, pending=pending_id)
+        st = PolicyState(versions=list(versions), table_columns=table.columns)
 
         files = self.landing.folder_files(spec.source_dir)
         assigned = assign_runs(files, runs, reads.select("path"))
@@ -303,8 +307,8 @@ class StreamIngest(TargetJob):
         else:
             assigned = assigned.withColumn("batch_id", F.lit(None).cast("int"))
         batch_files = assigned.select("file_id", "path", "batch_id")
-        if pending_id is not None:
-            batch_files = batch_files.unionByName(reads.where(F.col("batch_id") == pending_id).select("file_id", "path", "batch_id"))
+        if pending_ids:
+            batch_files = batch_files.unionByName(reads.where(F.col("batch_id").isin(pending_ids)).select("file_id", "path", "batch_id"))
 
         lines = self.landing.lines_of(batch_files, ["path", "batch_id"])
         parsed = parse_lines(lines, spec.file_format)
@@ -314,7 +318,7 @@ class StreamIngest(TargetJob):
             b = stats.get(bid, BatchStats(bid, idx))
             b.run_idx, b.files = idx, per_run[idx]
             new_batches[idx] = b
-        pending = stats.get(pending_id, BatchStats(pending_id, -1)) if pending_id is not None else None
+        pending = [stats.get(b, BatchStats(b, -1)) for b in pending_ids]
 
         if crash_at is not None:
             cut = next(i for i, r in enumerate(runs) if r.run_id == crash_at)
@@ -389,8 +393,9 @@ class CopyInto(TargetJob):
     def _source_rows(self, parsed: DataFrame, keys: list[str], table: Table) -> DataFrame:
         """Rows as the select list sees them: every field as text, then the select list, then the table's columns."""
         names = sorted(set(keys) | set(table.column_names))
-        rows = parsed.where(is_row(F.col("_kind")))
-        for _ in range(64):
+        rows = parsed.where(row_filter("json"))
+        # Each pass adds a name or raises, so this ends.
+        while True:
             src = rows.select(*J.text_columns(F.col("_obj"), names), LOAD_ID)
             try:
                 selected = src.selectExpr(*(self.spec.select_list or ["*"]), LOAD_ID)
@@ -456,6 +461,7 @@ class CopyInto(TargetJob):
             "file_id", "path", "name", "size", "modification_time", F.col("landed_at").cast("timestamp_ntz"),
         )
         try:
+            table.reserve(list(load_of.values()))
             laid_out = parse_lines(_range_layout(lines, rows, spark), "json")
             table.write_loads(self._source_rows(laid_out, keys, table))
         except Exception as e:
@@ -465,7 +471,7 @@ class CopyInto(TargetJob):
                 raise _DataError(str(e)) from e
             self.state.append("reads", reads)
             o = outcomes[taking[0]]
-            o.status, o.message = FAILED, _first_line(str(e))
+            o.status, o.message = FAILED, _message(str(e))
             log_runs(self.state, outcomes)
             return outcomes
         self.state.append("reads", reads)
@@ -492,8 +498,8 @@ class _DataError(RuntimeError):
     """A value in the loaded files did not cast; the runs are retried one at a time."""
 
 
-def _first_line(text: str) -> str:
-    return text.strip().splitlines()[0][:500] if text.strip() else text
+def _message(text: str) -> str:
+    return text.strip()
 
 
 def log_runs(state: LoadState, outcomes: list[RunOutcome]) -> None:

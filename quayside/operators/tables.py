@@ -195,9 +195,16 @@ class Table:
     def committed_loads(self) -> list[int]:
         return sorted({r.load_id for r in self.commits().select("load_id").distinct().collect()})
 
+    def reserve(self, loads: list[int]) -> None:
+        """Record load ids before rows are written under them, so that no later load meets rows that a crash left."""
+        rows = self.spark.createDataFrame([(i,) for i in loads], RESERVED_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(f"{self.location}/_reserved")
+
     def next_load_id(self) -> int:
-        loads = self.committed_loads()
-        return (max(loads) + 1) if loads else 0
+        """The first id that no load has used, committed or not."""
+        reserved = read_parquet_or_empty(self.spark, f"{self.location}/_reserved", RESERVED_SCHEMA)
+        last = reserved.union(self.commits().select("load_id")).agg(F.max("load_id")).first()[0]
+        return 0 if last is None else last + 1
 
     def write_loads(self, df: DataFrame) -> None:
         """Write rows carrying ``_load_id``; each load id present replaces that load's partition.
@@ -285,6 +292,7 @@ class Table:
         self.read().createOrReplaceTempView(name)
 
 
+RESERVED_SCHEMA = "load_id INT"
 DETAIL_SCHEMA = (
     "format STRING, id STRING, name STRING, description STRING, location STRING, createdAt TIMESTAMP, "
     "lastModified TIMESTAMP, partitionColumns ARRAY<STRING>, numFiles BIGINT, sizeInBytes BIGINT, "

@@ -129,7 +129,6 @@ class PolicyState:
 
     versions: list[SchemaVersion] = field(default_factory=list)
     table_columns: list[tuple[str, str]] = field(default_factory=list)
-    pending: int | None = None
 
     @property
     def columns(self) -> list[tuple[str, str]] | None:
@@ -167,7 +166,7 @@ class DriftPolicy:
                 cols = list(st.columns) + new
                 st.versions.append(SchemaVersion(len(st.versions), run.run_id, cols))
                 added = ", ".join(f"{n} {t}" for n, t in new)
-                return STOPPED, f"[UNKNOWN_FIELD_EXCEPTION.NEW_FIELDS_IN_RECORD_WITH_FILE_PATH] new columns {added}; schema stored, restart the stream"
+                return STOPPED, f"[NEW_COLUMNS_STORED] new columns {added}; schema stored, restart the stream"
             missing = [n for n, _ in st.columns if n not in {c for c, _ in st.table_columns}]
             if missing:
                 if not self.merge:
@@ -178,7 +177,7 @@ class DriftPolicy:
             return OK, None
         if self.mode == FAIL_ON_NEW_COLUMNS:
             if new:
-                return FAILED, f"[UNKNOWN_FIELD_EXCEPTION.NEW_FIELDS_FAIL] new columns {[n for n, _ in new]} with failOnNewColumns"
+                return FAILED, f"[NEW_COLUMNS_REFUSED] new columns {[n for n, _ in new]} with failOnNewColumns"
             return OK, None
         if self.mode == NONE:
             types = dict(st.columns)
@@ -189,18 +188,20 @@ class DriftPolicy:
             return OK, None
         raise ValueError(self.mode)
 
-    def play(self, runs: list[Run], new_batches: dict[int, BatchStats], pending: BatchStats | None, st: PolicyState) -> list[RunOutcome]:
-        """Walk the runs in order; ``new_batches`` maps a run index to the batch it first reads."""
+    def play(self, runs: list[Run], new_batches: dict[int, BatchStats], pending: list[BatchStats], st: PolicyState) -> list[RunOutcome]:
+        """Walk the runs in order; ``new_batches`` maps a run index to the batch it first reads.
+
+        ``pending`` are the batches read but not committed so far, oldest first.
+        Each run replays them all before it reads anything new.
+        """
         outcomes = []
-        pend = pending
+        pend = list(pending)
         for idx, run in enumerate(runs):
             out = RunOutcome(run.run_id, run.started_at)
-            queue = []
-            if pend is not None:
-                queue.append((pend, True))
+            queue, pend = [(b, True) for b in pend], []
             if idx in new_batches:
                 queue.append((new_batches[idx], False))
-            for b, replay in queue:
+            for at, (b, replay) in enumerate(queue):
                 if not replay:
                     out.read.append(b.batch_id)
                     out.files += b.files
@@ -209,12 +210,10 @@ class DriftPolicy:
                     out.committed.append(b.batch_id)
                     out.rows += b.nonblank
                     out.status = OK
-                    pend = None
                 else:
                     out.status = status
                     out.message = msg
-                    pend = b
+                    pend = [b] + [later for later, again in queue[at + 1 :] if again]
                     break
             outcomes.append(out)
-        st.pending = pend.batch_id if pend is not None else None
         return outcomes

@@ -43,15 +43,19 @@ _LOADED: dict[tuple[str, str], Workspace] = {}
 _LOCK = threading.Lock()
 
 
-def loaded_workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    """Every configured target run over its whole schedule, once per session and folder."""
+def loaded_workspace(spark: SparkSession, data_dir: str, *targets: str) -> Workspace:
+    """A workspace in which ``targets`` (all, if none is named) have run their whole schedules.
+
+    Each target runs once per session and folder.
+    """
     key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
     with _LOCK:
         ws = _LOADED.get(key)
         if ws is None:
-            ws = Workspace.from_tables(spark, data_dir, label="all")
-            ws.run_all()
-            _LOADED[key] = ws
+            ws = _LOADED[key] = Workspace.from_tables(spark, data_dir, label="all")
+        for target in targets or [t.target for t in ws.targets]:
+            if target not in ws.outcomes:
+                ws.run_target(target)
         return ws
 
 
@@ -64,12 +68,12 @@ def _stream_text(ws: Workspace, target: str) -> DataFrame:
 
 def copy_into_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch-loaded orders table after its whole schedule."""
-    return loaded_workspace(spark, data_dir).read("retail.orders_copy")
+    return loaded_workspace(spark, data_dir, "retail.orders_copy").read("retail.orders_copy")
 
 
 def copy_fixed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch table whose select list names a column it lacks; that column is dropped."""
-    return loaded_workspace(spark, data_dir).read("retail.orders_copy_wide")
+    return loaded_workspace(spark, data_dir, "retail.orders_copy_wide").read("retail.orders_copy_wide")
 
 
 def copy_into_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +200,7 @@ def schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescued_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the rescue-mode stream put into its rescue column, key by key."""
-    return IR.rescued_keys(loaded_workspace(spark, data_dir), "retail.orders_rescued")
+    return IR.rescued_keys(loaded_workspace(spark, data_dir, "retail.orders_rescued"), "retail.orders_rescued")
 
 
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,37 +284,37 @@ def checkpoint_guard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_add_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The widening JSON stream's table, as text."""
-    return _stream_text(loaded_workspace(spark, data_dir), "retail.orders_evolving")
+    return _stream_text(loaded_workspace(spark, data_dir, "retail.orders_evolving"), "retail.orders_evolving")
 
 
 def stream_rescue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rescue-mode JSON stream's table, as text."""
-    return _stream_text(loaded_workspace(spark, data_dir), "retail.orders_rescued")
+    return _stream_text(loaded_workspace(spark, data_dir, "retail.orders_rescued"), "retail.orders_rescued")
 
 
 def stream_no_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON stream whose sink refuses new columns, as text."""
-    return _stream_text(loaded_workspace(spark, data_dir), "retail.orders_stream")
+    return _stream_text(loaded_workspace(spark, data_dir, "retail.orders_stream"), "retail.orders_stream")
 
 
 def stream_fail_on_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON stream that fails on the first new column, as text."""
-    return _stream_text(loaded_workspace(spark, data_dir), "retail.orders_strict")
+    return _stream_text(loaded_workspace(spark, data_dir, "retail.orders_strict"), "retail.orders_strict")
 
 
 def stream_no_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON stream with no schema evolution, as text."""
-    return _stream_text(loaded_workspace(spark, data_dir), "retail.orders_frozen")
+    return _stream_text(loaded_workspace(spark, data_dir, "retail.orders_frozen"), "retail.orders_frozen")
 
 
 def stream_untyped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON stream with type inference off, as text."""
-    return _stream_text(loaded_workspace(spark, data_dir), "retail.orders_text")
+    return _stream_text(loaded_workspace(spark, data_dir, "retail.orders_text"), "retail.orders_text")
 
 
 def stream_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV stream, fields bound by header name, as text."""
-    ws = loaded_workspace(spark, data_dir)
+    ws = loaded_workspace(spark, data_dir, "retail.orders_csv")
     return as_text(ws.read("retail.orders_csv"), ["order_id", "order_date", "customer_id", "order_status", "order_amount", J.RESCUE_COLUMN])
 
 
@@ -426,4 +430,4 @@ def rescue_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_table(spark: SparkSession, data_dir: str, target: str) -> Table:
-    return loaded_workspace(spark, data_dir).table(target)
+    return loaded_workspace(spark, data_dir, target).table(target)

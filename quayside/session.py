@@ -19,14 +19,16 @@ MERGE_SCHEMA_DEFAULT_CONF = "quayside.schema.autoMerge.enabled"
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session has none (a
-    local test session) is a private folder created and set, so that the same
-    code paths run everywhere.
+    Read from ``spark.checkpoint.dir``.  Where a session on one machine has
+    none, a private folder is created and set; a cluster must name one, as its
+    executors do not share their disks.
     """
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="quayside-")
         spark.sparkContext.setCheckpointDir(root)

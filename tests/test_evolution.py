@@ -27,7 +27,7 @@ def test_add_new_columns_stops_then_widens_on_rerun():
     p = DriftPolicy(ADD_NEW_COLUMNS, merge=True)
     st = PolicyState()
     batches = {0: _batch(0, 0, order_id="int", status="str"), 1: _batch(1, 1, order_id="int", status="str", amount="int")}
-    out = p.play(RUNS[:3], batches, None, st)
+    out = p.play(RUNS[:3], batches, [], st)
     assert [o.status for o in out] == [OK, STOPPED, OK]
     assert out[2].committed == [1]
     assert [c for c, _ in st.columns] == ["order_id", "status", "_rescued_data", "amount"]
@@ -38,7 +38,7 @@ def test_sink_without_merge_halts_for_good():
     p = DriftPolicy(ADD_NEW_COLUMNS, merge=False)
     st = PolicyState()
     batches = {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="int", b="int"), 2: _batch(2, 2, a="int")}
-    out = p.play(RUNS[:4], batches, None, st)
+    out = p.play(RUNS[:4], batches, [], st)
     assert [o.status for o in out] == [OK, STOPPED, FAILED, FAILED]
     assert len(st.versions) == 2 and [c for c, _ in st.table_columns] == ["a", "_rescued_data"]
 
@@ -47,7 +47,7 @@ def test_fail_on_new_columns_stores_nothing_and_keeps_failing():
     p = DriftPolicy(FAIL_ON_NEW_COLUMNS, merge=True)
     st = PolicyState()
     batches = {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="int", b="int")}
-    out = p.play(RUNS[:3], batches, None, st)
+    out = p.play(RUNS[:3], batches, [], st)
     assert [o.status for o in out] == [OK, FAILED, FAILED]
     assert len(st.versions) == 1
 
@@ -55,13 +55,13 @@ def test_fail_on_new_columns_stores_nothing_and_keeps_failing():
 def test_rescue_never_changes_the_schema():
     p = DriftPolicy(RESCUE, merge=True)
     st = PolicyState()
-    out = p.play(RUNS[:2], {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="str", b="int")}, None, st)
+    out = p.play(RUNS[:2], {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="str", b="int")}, [], st)
     assert [o.status for o in out] == [OK, OK] and len(st.versions) == 1
 
 
 def test_none_fails_on_mistyped_value():
     p = DriftPolicy(NONE, merge=True)
     st = PolicyState()
-    out = p.play(RUNS[:2], {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="str")}, None, st)
+    out = p.play(RUNS[:2], {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="str")}, [], st)
     assert [o.status for o in out] == [OK, FAILED]
     assert st.columns == [("a", "BIGINT")]

@@ -185,3 +185,36 @@ def test_table_reopens_in_a_fresh_session(spark):
     fresh = Table.open(spark.newSession(), t.location)
     assert fresh.meta.table_id == t.meta.table_id
     assert rows(fresh.read()) == rows(t.read())
+
+
+def test_crash_while_replaying_a_stopped_batch_loses_nothing(spark):
+    ws = new_workspace(spark, "test")
+    job = StreamIngest(spark, spec("t.replayed"), landing(spark), ws)
+    # Run 3 stops on the new column; run 4 replays its batch, reads file 4 and crashes.
+    with pytest.raises(SimulatedCrash):
+        job.run(runs(4), crash_at=4)
+    job.run([Run(5, T0 + dt.timedelta(days=5))])
+    assert job.table().read().count() == 16
+
+
+def test_rows_of_a_crashed_copy_stay_hidden_if_its_file_is_replaced(spark):
+    ws = new_workspace(spark, "test")
+    first = landing(spark, mistyped=False)
+    with pytest.raises(SimulatedCrash):
+        CopyInto(spark, spec("t.replaced", "batch"), first, ws).run(runs(2), crash_at=2)
+    # The path of file 2 lands again with a blank line only.
+    columns = "file_id BIGINT, path STRING, name STRING, source_dir STRING, file_format STRING, size BIGINT, modification_time BIGINT, landed_at TIMESTAMP_NTZ"
+    again = [(9, f"{DIR}file2.json", "file2.json", DIR, "json", 1, 0, T0 + dt.timedelta(days=2, hours=2))]
+    files = first.files.where("file_id <= 2").union(spark.createDataFrame(again, columns))
+    lines = first.lines.union(spark.createDataFrame([(9, 1, "")], "file_id BIGINT, line_no INT, value STRING"))
+    job = CopyInto(spark, spec("t.replaced", "batch"), LandingZone(files, lines), ws)
+    job.run([Run(3, T0 + dt.timedelta(days=3))])
+    assert job.table().read().count() == 4
+
+
+def test_select_list_with_many_absent_fields(spark):
+    base = spec("t.absent", "batch")
+    wide = TargetSpec(**{**base.__dict__, "select_list": (*base.select_list, *[f"absent_{i}" for i in range(100)])})
+    job = CopyInto(spark, wide, landing(spark, mistyped=False), new_workspace(spark, "test"))
+    job.run(runs(1))
+    assert job.table().read().count() == 4

@@ -103,3 +103,12 @@ def test_parse_runs_once_per_line(spark):
     plan = J.with_parsed_lines(df).select(*J.typed_columns(F.col("_obj"), COLUMNS))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_only_one_whole_object_is_valid(spark):
+    # Corrupt lines made up for the test.
+    bad = ['{"a": 1}{"a": 2}', '{"a": 1} rest', "{'a': 1}", '{"a": NaN}', '{"a": 1}, {"a": 2}', '[{"a": 1}]']
+    df = J.with_parsed_lines(spark.createDataFrame([(x,) for x in [*bad, '{"a": 1}', ' {"a": {"b": [1]}} ']], "value string"))
+    kinds = [r["_kind"] for r in df.select("_kind").collect()]
+    assert J.OBJECT not in kinds[: len(bad)]
+    assert kinds[len(bad) :] == [J.OBJECT, J.OBJECT]
