@@ -411,19 +411,24 @@ class CopyInto(TargetJob):
         return selected.select(*[F.col(f"`{c}`") for c in keep], LOAD_ID)
 
     def run(self, runs: list[Run], crash_at: int | None = None) -> list[RunOutcome]:
-        """Execute ``runs`` in order; on a value that will not cast, fall back to one load per run."""
+        """Execute ``runs`` in order.
+
+        They load together.  If a value will not cast, their halves load one
+        after the other, until the run that holds it fails alone.
+        """
         table = self.table() if Table.exists(self.spark, self.table_location) else self.create()
         self.state.guard(self.spec.source_dir, self.spec.target)
         if crash_at is not None:
             cut = next(i for i, r in enumerate(runs) if r.run_id == crash_at)
             runs = runs[: cut + 1]
+        return self._run_halves(table, runs, crash_at)
+
+    def _run_halves(self, table: Table, runs: list[Run], crash_at: int | None) -> list[RunOutcome]:
         try:
             return self._run_together(table, runs, crash_at)
         except _DataError:
-            out = []
-            for run in runs:
-                out += self._run_together(table, [run], crash_at if run.run_id == crash_at else None)
-            return out
+            half = len(runs) // 2
+            return self._run_halves(table, runs[:half], crash_at) + self._run_halves(table, runs[half:], crash_at)
 
     def _run_together(self, table: Table, runs: list[Run], crash_at: int | None) -> list[RunOutcome]:
         """Plan and load ``runs`` as one job; a single run that hits a bad value fails alone."""

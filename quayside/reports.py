@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +24,15 @@ from quayside.jobs import Workspace
 from quayside.operators import ingest_reports as IR
 from quayside.operators import landing_reports as LR
 from quayside.operators import parsing as P
-from quayside.operators.ingest import CheckpointMismatchError, StreamIngest
-from quayside.operators.tables import Table
+from quayside.operators.ingest import CheckpointMismatchError, CopyInto, StreamIngest
+from quayside.operators.tables import LOAD_ID, Table
 from quayside.session import MERGE_SCHEMA_DEFAULT_CONF
 from quayside.sources.landing import LandingZone
 
 BATCH_FOLDER = "/landing/retail/orders_batch/"
 JSON_FOLDER = "/landing/retail/orders_json/"
 CSV_FOLDER = "/landing/retail/orders_csv/"
+PARTNER_FOLDER = "/landing/retail/orders_partner/"
 
 ORDER_TEXT_COLUMNS = [
     "order_id", "order_date", "customer_id", "order_status", "order_amount",
@@ -123,6 +125,20 @@ def copy_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.read("retail.orders_copy")
 
 
+def copy_retry_after_cast_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A partner's files, some of which hold values that will not cast until they land again corrected.
+
+    A run that meets such a value loads nothing, and its files wait for the next run.
+    """
+    ws = Workspace.from_tables(spark, data_dir, label="partner")
+    spec = replace(ws.spec("retail.orders_copy"), target="retail.orders_partner", source_dir=PARTNER_FOLDER)
+    landing = LandingZone(spark.read.parquet(f"{data_dir}/partner_files.parquet"), spark.read.parquet(f"{data_dir}/partner_lines.parquet"))
+    job = CopyInto(spark, spec, landing, ws.root)
+    job.run(ws.runs("retail.orders_copy"))
+    commits = job.table().commits().select(F.col("load_id").alias(LOAD_ID), "run_id")
+    return job.table().read(with_load_id=True).join(commits, LOAD_ID).drop(LOAD_ID)
+
+
 def ledger_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of paths each batch target has taken, with the run that recorded each."""
     ws = loaded_workspace(spark, data_dir)
