@@ -12,60 +12,62 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import json_lines as J
 
 HEADER = "header"
-CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
+# A quoted field, in which quotes are doubled; and any field with the comma before it.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf",(?:{QUOTED}(?=,|\z)|[^,]*+)"
 
 
-def split_fields(value: Column, width: int) -> Column:
-    """Fields of one CSV line as an array of ``width`` strings (missing fields null)."""
-    schema = ", ".join(f"c{i} STRING" for i in range(width))
-    parsed = F.from_csv(value, schema, CSV_OPTIONS)
-    return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
+def split_fields(value: Column) -> Column:
+    """Fields of one CSV line, split at commas outside quotes, without their quotes."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), value), F.lit(FIELD), F.lit(0))
+    return F.transform(fields, _unquoted)
 
 
-def header_names(value: Column, width: int) -> Column:
-    """Header names: fields split outside quotes, surrounding white space removed, case kept."""
-    fields = split_fields(value, width)
-    return F.filter(F.transform(fields, lambda f: F.trim(f)), lambda f: f.isNotNull())
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(3), F.length(field) - 3)
+    return F.when(field.rlike(f"^,{QUOTED}$"), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field.substr(F.lit(2), F.length(field)))
 
 
-def line_width(value: Column) -> Column:
-    """An upper bound on a line's field count (commas plus one)."""
-    return F.size(F.split(value, ",", -1))
+def header_names(value: Column) -> Column:
+    """Header names in file order: surrounding white space removed, case kept."""
+    return F.transform(split_fields(value), J.trimmed)
+
+
+def distinct_names(header: Column) -> Column:
+    """The names that fields bind to: an empty or repeated name gives way to the field's place, such as ``_c2``."""
+    first = lambda name, i: (name != "") & (F.array_position(header, name) == i + 1)
+    return F.transform(header, lambda name, i: F.when(first(name, i), name).otherwise(_place(i)))
+
+
+def _place(i: Column) -> Column:
+    return F.concat(F.lit("_c"), i.cast("string"))
 
 
 def with_parsed_lines(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_kind`` (blank, header or object), ``_header`` and ``_obj`` (name -> field text).
+    """Add ``_kind`` (blank, header or object) and ``_obj`` (name -> field text).
 
-    ``lines`` must carry ``file_id`` and ``line_no``.
+    ``lines`` must carry ``file_id`` and ``line_no``, which may be anything that
+    orders a file's lines.  Fields without a name of their own, also those
+    beyond the header's end, are named by their place and so end up rescued.
     """
-    blank = J.is_blank(value)
-    lines = lines.withColumn("_blank", blank)
-    width_row = lines.where(~F.col("_blank")).agg(F.max(line_width(F.col(value))).alias("w")).first()
-    width = max(int(width_row.w or 1), 1)
-    w = Window.partitionBy("file_id")
-    first_line = F.min(F.when(~F.col("_blank"), F.col("line_no"))).over(w)
-    lines = lines.withColumn("_header_no", first_line)
-    headers = (
-        lines.where(F.col("line_no") == F.col("_header_no"))
-        .select("file_id", header_names(F.col(value), width).alias("_header"))
-    )
-    lines = lines.join(headers, "file_id", "left")
+    first = lines.where(~J.is_blank(value)).groupBy("file_id").agg(F.min(F.struct("line_no", value)).alias("_first"))
+    headers = first.select("file_id", F.col("_first.line_no").alias("_header_no"), distinct_names(header_names(F.col(f"_first.{value}"))).alias("_header"))
     kind = (
-        F.when(F.col("_blank"), F.lit(J.BLANK))
+        F.when(J.is_blank(value), F.lit(J.BLANK))
         .when(F.col("line_no") == F.col("_header_no"), F.lit(HEADER))
         .otherwise(F.lit(J.OBJECT))
     )
-    lines = lines.withColumn("_kind", kind)
-    fields = F.transform(split_fields(F.col(value), width), lambda f: F.nullif(f, F.lit("")))
-    n = F.size(F.col("_header"))
-    obj = F.map_from_arrays(F.col("_header"), F.slice(fields, 1, n))
-    return lines.withColumn("_obj", F.when(F.col("_kind") == F.lit(J.OBJECT), obj)).drop("_blank", "_header_no")
+    lines = lines.join(headers, "file_id", "left").withColumn("_kind", kind)
+    pairs = F.arrays_zip(F.col("_header").alias("name"), split_fields(F.col(value)).alias("field"))
+    entries = F.transform(pairs, lambda p, i: F.struct(F.coalesce(p["name"], _place(i)), F.nullif(p["field"], F.lit(""))))
+    obj = F.when(F.col("_kind") == F.lit(J.OBJECT), F.map_from_entries(entries))
+    return lines.withColumn("_obj", obj).drop("_header_no", "_header")
 
 
 def value_kind(v: Column) -> Column:

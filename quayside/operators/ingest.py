@@ -23,12 +23,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.config import Run, TargetSpec
+from quayside.config import RESCUE, Run, TargetSpec
 from quayside.functions import csv_lines as C
 from quayside.functions import json_lines as J
 from quayside.operators.tables import LOAD_ID, Table, read_parquet_or_empty
@@ -57,6 +58,7 @@ RUNS_SCHEMA = (
     "files BIGINT, rows BIGINT, message STRING"
 )
 GUARD_SCHEMA = "value STRING"
+CAST_ERRORS = ("CAST_INVALID_INPUT", "CAST_OVERFLOW", "ARITHMETIC_OVERFLOW", "NUMERIC_VALUE_OUT_OF_RANGE", "DATETIME_OVERFLOW", "CANNOT_PARSE_TIMESTAMP")
 
 
 class CheckpointMismatchError(RuntimeError):
@@ -189,6 +191,13 @@ def batch_key_stats(parsed: DataFrame, file_format: str, group: str) -> DataFram
     )
 
 
+def batch_row_counts(parsed: DataFrame, file_format: str, group: str) -> DataFrame:
+    """``batch_key_stats`` without the keys: one row per group with its number of table rows."""
+    none = [F.lit(0).alias(c) for c in ("objects", "present", "nonnull", "bigint", "number", "boolean")]
+    rows = parsed.where(row_filter(file_format)).groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
+    return rows.select(group, F.lit(None).cast("string").alias("_key"), "rows", *none)
+
+
 def collect_batch_stats(stats: DataFrame, group: str) -> dict[int, BatchStats]:
     out: dict[int, BatchStats] = {}
     for r in stats.collect():
@@ -289,8 +298,11 @@ class StreamIngest(TargetJob):
         spark, spec = self.spark, self.spec
         self.state.guard(spec.source_dir, spec.target)
         table = self.ensure_table([])
-        committed = set(table.committed_loads())
+        commits = table.commits().select("load_id", "run_id").collect()
+        committed = {r.load_id for r in commits}
         versions = self.state.schemas()
+        # Batches committed before any object gave the table columns are written once it has some.
+        waiting = sorted(committed) if all(not versions or r.run_id < versions[0].run_id for r in commits) else []
         reads = self.state.reads()
         read_batches = {r.batch_id for r in reads.select("batch_id").distinct().collect()}
         pending_ids = sorted(read_batches - committed)
@@ -307,12 +319,15 @@ class StreamIngest(TargetJob):
         else:
             assigned = assigned.withColumn("batch_id", F.lit(None).cast("int"))
         batch_files = assigned.select("file_id", "path", "batch_id")
-        if pending_ids:
-            batch_files = batch_files.unionByName(reads.where(F.col("batch_id").isin(pending_ids)).select("file_id", "path", "batch_id"))
+        if pending_ids or waiting:
+            again = reads.where(F.col("batch_id").isin(pending_ids + waiting))
+            batch_files = batch_files.unionByName(again.select("file_id", "path", "batch_id"))
 
         lines = self.landing.lines_of(batch_files, ["path", "batch_id"])
         parsed = parse_lines(lines, spec.file_format)
-        stats = collect_batch_stats(batch_key_stats(parsed, spec.file_format, "batch_id"), "batch_id")
+        # Once a schema is stored, the rescue mode asks for no keys, of which there may be very many.
+        per_batch = batch_row_counts if spec.mode == RESCUE and versions else batch_key_stats
+        stats = collect_batch_stats(per_batch(parsed, spec.file_format, "batch_id"), "batch_id")
         new_batches = {}
         for idx, bid in batch_of_run.items():
             b = stats.get(bid, BatchStats(bid, idx))
@@ -348,9 +363,10 @@ class StreamIngest(TargetJob):
         if st.table_columns != table.columns:
             last = next((o.started_at for o in reversed(outcomes) if o.committed), None)
             table.widen(st.table_columns, _ts(last) if last else None)
-        if commit_ids:
-            rows = sum(stats[b].nonblank for b in commit_ids if b in stats)
-            data = lines.where(F.col("batch_id").isin(commit_ids)).withColumn(LOAD_ID, F.col("batch_id"))
+        if commit_ids and st.table_columns:
+            written = waiting + commit_ids
+            rows = sum(stats[b].nonblank for b in written if b in stats)
+            data = lines.where(F.col("batch_id").isin(written)).withColumn(LOAD_ID, F.col("batch_id"))
             data = parse_lines(_range_layout(data, rows, spark), spec.file_format)
             table.write_loads(typed_rows(data, spec.file_format, st.table_columns))
         crashed = set()
@@ -390,9 +406,9 @@ class CopyInto(TargetJob):
             table_id=self.spec.target_uuid,
         )
 
-    def _source_rows(self, parsed: DataFrame, keys: list[str], table: Table) -> DataFrame:
+    def _source_rows(self, parsed: DataFrame, table: Table) -> DataFrame:
         """Rows as the select list sees them: every field as text, then the select list, then the table's columns."""
-        names = sorted(set(keys) | set(table.column_names))
+        names = sorted(table.column_names)
         rows = parsed.where(row_filter("json"))
         # Each pass adds a name or raises, so this ends.
         while True:
@@ -401,7 +417,7 @@ class CopyInto(TargetJob):
                 selected = src.selectExpr(*(self.spec.select_list or ["*"]), LOAD_ID)
                 break
             except AnalysisException as e:
-                # A field no loaded record has reads as null, like any absent key.
+                # A field of the select list that the table does not have.
                 params = e.getMessageParameters() or {}
                 missing = params.get("objectName", "").strip("`")
                 if e.getCondition() != "UNRESOLVED_COLUMN.WITH_SUGGESTION" or not missing or missing in names:
@@ -453,9 +469,7 @@ class CopyInto(TargetJob):
             LOAD_ID, F.element_at(lmap, F.col(RUN_IDX)).cast("int")
         )
         lines = self.landing.lines_of(assigned, ["path", "batch_id", LOAD_ID])
-        parsed = parse_lines(lines, "json")
-        stats = collect_batch_stats(batch_key_stats(parsed, "json", "batch_id"), "batch_id")
-        keys = sorted({k for b in stats.values() for k in b.keys})
+        stats = collect_batch_stats(batch_row_counts(lines, "json", "batch_id"), "batch_id")
         rows = sum(b.nonblank for b in stats.values())
         for idx in taking:
             o = outcomes[idx]
@@ -468,7 +482,7 @@ class CopyInto(TargetJob):
         try:
             table.reserve(list(load_of.values()))
             laid_out = parse_lines(_range_layout(lines, rows, spark), "json")
-            table.write_loads(self._source_rows(laid_out, keys, table))
+            table.write_loads(self._source_rows(laid_out, table))
         except Exception as e:
             if not _is_data_error(e):
                 raise
@@ -516,5 +530,5 @@ def log_runs(state: LoadState, outcomes: list[RunOutcome]) -> None:
 
 
 def _is_data_error(e: Exception) -> bool:
-    text = str(e)
-    return any(code in text for code in ("CAST_INVALID_INPUT", "CAST_OVERFLOW", "ARITHMETIC_OVERFLOW", "NUMERIC_VALUE_OUT_OF_RANGE", "DATETIME"))
+    """Whether a value did not cast; the failed task's error condition stands in brackets within the job's error."""
+    return re.search(rf"\[({'|'.join(CAST_ERRORS)})[.\]]", str(e)) is not None

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json_lines as J
 from quayside.jobs import Workspace
+from quayside.operators.ingest import parse_lines
 from quayside.operators.landing_reports import late_files
 from quayside.plans.evolution import FAILED, STOPPED
 from quayside.plans.schedule import RUN_IDX, run_index
@@ -197,6 +198,21 @@ def rescued_keys(ws: Workspace, target: str) -> DataFrame:
     ).withColumn("is_column", F.col("rescued_key").isin(*cols) if cols else F.lit(False))
 
 
+def schema_drift(ws: Workspace, target: str) -> DataFrame:
+    """Each batch that brought a stream new columns: the run that read it first, the columns, and how many files held them."""
+    job, known, rows = ws.job(target), {J.RESCUE_COLUMN}, []
+    for version in job.state.schemas():
+        new = sorted((n, t) for n, t in version.columns if n not in known)
+        known |= {n for n, _ in new}
+        rows.append((version.run_id, [n for n, _ in new], [f"{n} {t}" for n, t in new]))
+    drift = ws.spark.createDataFrame(rows, "run_id BIGINT, names ARRAY<STRING>, new_columns ARRAY<STRING>")
+    files = job.state.reads().select("run_id", "file_id").join(drift, "run_id")
+    lines = parse_lines(ws.landing.lines_of(files, ["run_id", "names", "new_columns"]), job.spec.file_format)
+    holds = F.bool_or(F.arrays_overlap(F.map_keys("_obj"), "names")).alias("holds")
+    per_file = lines.groupBy("run_id", "new_columns", "file_id").agg(holds)
+    return per_file.where("holds").groupBy("run_id", "new_columns").agg(F.count(F.lit(1)).alias("files"))
+
+
 def rescue_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Rows whose rescue column holds a table column's key, an unknown key, or a whole invalid line."""
     if J.RESCUE_COLUMN not in df.columns:
@@ -221,7 +237,9 @@ def fingerprint(df: DataFrame) -> tuple[int, int]:
     """Row count and an order-independent hash sum: equal for frames equal as bags (up to hash collisions)."""
     if not df.columns:
         return (df.count(), 0)
-    h = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    # The hash passes over nulls, so their places are hashed as well.
+    h = F.xxhash64(*columns, *[c.isNull() for c in columns]).cast("decimal(38,0)")
     r = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("s")).first()
     return int(r.n), int(r.s)
 

@@ -14,7 +14,7 @@ per-path grouping that picks the version a run reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.config import Run
@@ -50,15 +50,21 @@ def assign_runs(files: DataFrame, runs: list[Run], taken_paths: DataFrame | None
         df = df.join(taken_paths.select("path").distinct(), "path", "left_anti")
     df = df.withColumn(RUN_IDX, run_index(F.col("landed_at"), runs))
     df = df.where(F.col(RUN_IDX) < F.lit(len(runs)))
-    w = Window.partitionBy("path")
-    first = F.min(RUN_IDX).over(w)
-    df = df.withColumn("_first_idx", first).where(F.col(RUN_IDX) == F.col("_first_idx"))
-    latest = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    df = df.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
-    return df.drop("_first_idx", "_rank")
+    return _first_of_each(_latest(df, "path", RUN_IDX))
+
+
+def _latest(files: DataFrame, *keys: str) -> DataFrame:
+    """The version that landed last for each ``keys``, ties by larger ``file_id``."""
+    last = F.max_by(F.struct(*files.columns), F.struct("landed_at", "file_id")).alias("f")
+    return files.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(last).select("f.*")
+
+
+def _first_of_each(files: DataFrame) -> DataFrame:
+    """Of each path, the version that the earliest run takes."""
+    first = F.min_by(F.struct(*files.columns), RUN_IDX).alias("f")
+    return files.groupBy(F.col("path").alias("_path")).agg(first).select("f.*")
 
 
 def latest_versions(files: DataFrame) -> DataFrame:
     """The latest landed version of each path (largest landed_at, ties by larger file_id)."""
-    w = Window.partitionBy("path").orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
-    return files.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return _latest(files, "path")

@@ -65,6 +65,12 @@ def _stream_text(ws: Workspace, target: str) -> DataFrame:
     return as_text(ws.read(target), ORDER_TEXT_COLUMNS)
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the widening order stream met new columns, and in how many files."""
+    target = "retail.orders_evolving"
+    return IR.schema_drift(loaded_workspace(spark, data_dir, target), target)
+
+
 # -- batch loads -------------------------------------------------------------
 
 

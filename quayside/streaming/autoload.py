@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.config import Run
+from quayside.functions.json_lines import RESCUE_COLUMN, STRING
 from quayside.operators.ingest import (
     SCHEMAS_SCHEMA,
     LoadState,
@@ -41,13 +42,10 @@ def _now() -> dt.datetime:
 
 
 def batch_lines(batch: DataFrame) -> DataFrame:
-    """Give a micro-batch of text lines the landing-zone shape: file id, line number, value, path."""
+    """Give a micro-batch of text lines the landing-zone shape: file id, line order, value, path."""
     path = F.regexp_replace(F.try_url_decode(F.col("_path")), r"^file:(//)?", "")
-    df = batch.select("value", path.alias("path"), F.monotonically_increasing_id().alias("_pos"))
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("path").orderBy("_pos")
-    return df.select(F.xxhash64("path").alias("file_id"), F.row_number().over(w).cast("int").alias("line_no"), "value", "path")
+    df = batch.select("value", path.alias("path"), F.struct("_block", F.monotonically_increasing_id()).alias("line_no"))
+    return df.select(F.xxhash64("path").alias("file_id"), "line_no", "value", "path")
 
 
 def start_stream(
@@ -95,13 +93,17 @@ def start_stream(
             )
         if status != OK:
             raise StreamStopped(message)
+        if not st.table_columns and policy.rescue_column:
+            # No object yet to infer columns from; the lines are kept in the rescue column.
+            st.table_columns = [(RESCUE_COLUMN, STRING)]
         if st.table_columns != table.columns:
             table.widen(st.table_columns, run.started_at)
-        table.write_loads(typed_rows(parsed.withColumn(LOAD_ID, F.lit(int(batch_id))), file_format, st.table_columns))
+        if st.table_columns:
+            table.write_loads(typed_rows(parsed.withColumn(LOAD_ID, F.lit(int(batch_id))), file_format, st.table_columns))
         table.commit([(int(batch_id), int(batch_id), int(batch_id), b.nonblank, run.started_at)])
 
     reader = spark.readStream.format("text").option("maxFileAge", "36500d").load(source_dir)
-    reader = reader.select("value", F.col("_metadata.file_path").alias("_path"))
+    reader = reader.select("value", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_block"))
     writer = reader.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()

@@ -218,3 +218,18 @@ def test_select_list_with_many_absent_fields(spark):
     job = CopyInto(spark, wide, landing(spark, mistyped=False), new_workspace(spark, "test"))
     job.run(runs(1))
     assert job.table().read().count() == 4
+
+
+def test_first_batch_without_an_object_loads_alike_run_by_run(spark):
+    base = landing(spark)
+    # The first file holds no object, only a bare word and a blank line.
+    odd = spark.createDataFrame([(1, 1, "guest"), (1, 2, "")], "file_id BIGINT, line_no INT, value STRING")
+    zone = LandingZone(base.files, base.lines.where("file_id <> 1").union(odd))
+    together = StreamIngest(spark, spec("t.together", mode="rescue"), zone, new_workspace(spark, "test"))
+    together.run(runs(3))
+    apart = StreamIngest(spark, spec("t.apart", mode="rescue"), zone, new_workspace(spark, "test"))
+    for run in runs(3):
+        apart.run([run])
+    assert apart.table().columns == together.table().columns
+    assert rows(apart.table().read()) == rows(together.table().read())
+    assert apart.table().read().where("_rescued_data like '%guest%' and order_id is null").count() == 1
