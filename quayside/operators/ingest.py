@@ -408,13 +408,11 @@ class CopyInto(TargetJob):
 
     def _source_rows(self, parsed: DataFrame, table: Table) -> DataFrame:
         """Rows as the select list sees them: every field as text, then the select list, then the table's columns."""
-        names = sorted(table.column_names)
-        rows = parsed.where(row_filter("json"))
+        names, select_list = sorted(table.column_names), list(self.spec.select_list or ["*"])
         # Each pass adds a name or raises, so this ends.
         while True:
-            src = rows.select(*J.text_columns(F.col("_obj"), names), LOAD_ID)
             try:
-                selected = src.selectExpr(*(self.spec.select_list or ["*"]), LOAD_ID)
+                self.spark.range(0).select(*[F.lit("").alias(n) for n in names]).selectExpr(*select_list)
                 break
             except AnalysisException as e:
                 # A field of the select list that the table does not have.
@@ -423,6 +421,9 @@ class CopyInto(TargetJob):
                 if e.getCondition() != "UNRESOLVED_COLUMN.WITH_SUGGESTION" or not missing or missing in names:
                     raise
                 names.append(missing)
+        rows = parsed.where(row_filter("json")).select(*J.text_columns(F.col("_obj"), names), LOAD_ID)
+        star = [F.col(f"`{n}`") for n in names] if select_list == ["*"] else [F.expr(e) for e in select_list]
+        selected = rows.select(*star, LOAD_ID)
         keep = [c for c in selected.columns if c in set(table.column_names)]
         return selected.select(*[F.col(f"`{c}`") for c in keep], LOAD_ID)
 
