@@ -8,8 +8,9 @@ Every item enters a few trees by its minwise shingles: items that share the
 chosen shingle meet in a node.  A small node is compared exhaustively on
 sketches; a large one branches again by further minwise shingles of its items,
 until its parts are small or so deep that all their items must be alike.  With
-twelve entries, a pair at the threshold misses every node with a probability
-below one in a billion.
+twelve entries, a pair at the threshold misses every small node with a
+probability below one in a billion, and below one in five thousand where all its
+nodes branch to the full depth.
 
 Nodes only propose clusters.  Within each cluster, links are confirmed on the
 full shingle sets of the texts, and the documents' components follow from the
