@@ -39,6 +39,9 @@ CORRUPT_KEY = "_corrupt_record"
 RAW_TYPE = "map<string,variant>"
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+NUMBER = "-?[0-9][0-9.eE+-]*"
+TEXT_OR_NUMBER = rf'("(?:[^"\\]|\\.)*+")|({NUMBER})'
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -114,10 +117,25 @@ def fits(kind: Column, dtype: str) -> Column:
     return F.lit(True)
 
 
-def typed_value(v: Column, dtype: str) -> Column:
+def as_written(value: Column | str, name: Column, v: Column) -> Column:
+    """A line's value ``v`` under ``name`` as compact JSON, with its numbers spelled and its keys ordered as in the line.
+
+    A variant forgets both.  So a value that may differ is taken from the line
+    once more, in which numbers stand as texts behind a control character that
+    valid JSON text holds only in escaped form.
+    """
+    marked = F.regexp_replace(_col(value), TEXT_OR_NUMBER, "$1\u0001$2\u0002")
+    for mark, text in (("\u0001\u0002", ""), ("\u0001", '"\\u0001'), ("\u0002", '"')):
+        marked = F.replace(marked, F.lit(mark), F.lit(text))
+    found = F.call_function("get_json_object", marked, F.concat(F.lit("$['"), name, F.lit("']")))
+    found = F.regexp_replace(found, rf'^\x{{1}}|"\\u0001({NUMBER})"', "$1")
+    return F.when(value_kind(v).isin(BIGINT, BOOLEAN, STRING), F.to_json(v)).otherwise(F.coalesce(found, F.to_json(v)))
+
+
+def typed_value(v: Column, dtype: str, written: Column) -> Column:
     """The variant ``v`` as a column of ``dtype``, or null when it does not fit.
 
-    STRING columns take text as is and any other JSON value as compact JSON.
+    STRING columns take text as is and any other JSON value as it is ``written``.
     """
     kind = value_kind(v)
     if dtype == BIGINT:
@@ -128,7 +146,7 @@ def typed_value(v: Column, dtype: str) -> Column:
         return F.when(kind == F.lit(BOOLEAN), F.variant_get(v, "$", "boolean"))
     return (
         F.when(kind == F.lit(STRING), F.variant_get(v, "$", "string"))
-        .when(v.isNotNull() & ~F.is_variant_null(v), F.to_json(v))
+        .when(v.isNotNull() & ~F.is_variant_null(v), written)
     )
 
 
@@ -136,9 +154,13 @@ def spark_type(dtype: str) -> str:
     return {BIGINT: "bigint", DOUBLE: "double", BOOLEAN: "boolean", STRING: "string"}[dtype]
 
 
-def typed_columns(obj: Column, columns: Mapping[str, str]) -> list[Column]:
-    """One typed column per entry of ``columns`` (name -> type), read from ``valid_object``."""
-    return [typed_value(obj.getItem(name), dtype).cast(spark_type(dtype)).alias(name) for name, dtype in columns.items()]
+def typed_columns(obj: Column, columns: Mapping[str, str], value: str = "value") -> list[Column]:
+    """One typed column per entry of ``columns`` (name -> type), read from ``valid_object`` of the line ``value``."""
+    out = []
+    for name, dtype in columns.items():
+        v = obj.getItem(name)
+        out.append(typed_value(v, dtype, as_written(value, F.lit(name), v)).cast(spark_type(dtype)).alias(name))
+    return out
 
 
 def escape_key(k: Column) -> Column:
@@ -146,7 +168,7 @@ def escape_key(k: Column) -> Column:
     return F.when(k.startswith("_"), F.concat(F.lit("_"), k)).otherwise(k)
 
 
-def rescued_entries(raw: Column, columns: Mapping[str, str]) -> Column:
+def entries_without_column(raw: Column, columns: Mapping[str, str]) -> Column:
     """Entries of the parsed object that do not land in a column.
 
     That is every key without a column, and every non-null value whose JSON
@@ -169,7 +191,12 @@ def rescued_entries(raw: Column, columns: Mapping[str, str]) -> Column:
         known = k.isin(*names) if names else F.lit(False)
         return ~known | (~F.is_variant_null(v) & ~fit)
 
-    return F.transform_keys(F.map_filter(raw, keep), lambda k, v: escape_key(k))
+    return F.map_filter(raw, keep)
+
+
+def rescued_entries(raw: Column, columns: Mapping[str, str]) -> Column:
+    """``entries_without_column`` under the names that they have in the rescue column."""
+    return F.transform_keys(entries_without_column(raw, columns), lambda k, v: escape_key(k))
 
 
 def rescue_payload(value: Column, obj: Column, kind: Column, path: Column, columns: Mapping[str, str]) -> Column:
@@ -204,7 +231,7 @@ def text_columns(obj: Column, names: list[str]) -> list[Column]:
 
     This is how a batch load reads its source before its select list casts.
     """
-    return [typed_value(obj.getItem(n), STRING).alias(n) for n in names]
+    return typed_columns(obj, dict.fromkeys(names, STRING))
 
 
 def with_parsed_lines(df: DataFrame, value: str = "value") -> DataFrame:

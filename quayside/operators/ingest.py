@@ -74,14 +74,18 @@ def _ts(x) -> dt.datetime:
 
 
 class LoadState:
-    """The folder where a target keeps its guard, offsets log, schema versions and run log."""
+    """The folder where a target keeps its guard, offsets log, schema versions and run log.
 
-    def __init__(self, spark: SparkSession, root: str):
+    The schema versions may have a folder of their own, which outlives a lost checkpoint.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema_dir: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema_dir = schema_dir or f"{self.root}/schemas"
 
     def _p(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return self.schema_dir if name == "schemas" else f"{self.root}/{name}"
 
     def guard(self, source_dir: str, target: str) -> None:
         """Bind the folder to one source and one table; refuse any other pairing."""
@@ -241,7 +245,7 @@ def _db_and_name(target: str) -> tuple[str, str]:
 class TargetJob:
     """Common locations and the table of one target in a workspace."""
 
-    def __init__(self, spark: SparkSession, spec: TargetSpec, landing: LandingZone, workspace: str, state_dir: str | None = None):
+    def __init__(self, spark: SparkSession, spec: TargetSpec, landing: LandingZone, workspace: str, state_dir: str | None = None, schema_dir: str | None = None):
         self.spark = spark
         self.spec = spec
         self.landing = landing
@@ -254,7 +258,7 @@ class TargetJob:
                 if spec.is_stream
                 else f"{self.workspace}/warehouse/{db}.db/{name}__loads"
             )
-        self.state = LoadState(spark, state_dir)
+        self.state = LoadState(spark, state_dir, schema_dir)
 
     def table(self) -> Table:
         return Table.open(self.spark, self.table_location)
@@ -287,8 +291,8 @@ class TargetJob:
 class StreamIngest(TargetJob):
     """A checkpointed stream over a landing folder with an evolving, stored schema."""
 
-    def __init__(self, spark, spec, landing, workspace, merge_schema: bool | None = None, state_dir: str | None = None):
-        super().__init__(spark, spec, landing, workspace, state_dir)
+    def __init__(self, spark, spec, landing, workspace, merge_schema: bool | None = None, state_dir: str | None = None, schema_dir: str | None = None):
+        super().__init__(spark, spec, landing, workspace, state_dir, schema_dir)
         explicit = merge_schema if merge_schema is not None else spec.merge_schema
         self.merge = explicit if explicit is not None else merge_schema_default(spark)
         self.policy = DriftPolicy(spec.mode, self.merge, spec.infer_column_types)
@@ -301,6 +305,9 @@ class StreamIngest(TargetJob):
         commits = table.commits().select("load_id", "run_id").collect()
         committed = {r.load_id for r in commits}
         versions = self.state.schemas()
+        if versions and not table.columns:
+            # The table is new, or a crash came between storing its first schema and applying it.
+            table.widen(versions[0].columns)
         # Batches committed before any object gave the table columns are written once it has some.
         waiting = sorted(committed) if all(not versions or r.run_id < versions[0].run_id for r in commits) else []
         reads = self.state.reads()
@@ -433,25 +440,36 @@ class CopyInto(TargetJob):
         They load together.  If a value will not cast, their halves load one
         after the other, until the run that holds it fails alone.
         """
-        table = self.table() if Table.exists(self.spark, self.table_location) else self.create()
-        self.state.guard(self.spec.source_dir, self.spec.target)
+        table = self._open()
         if crash_at is not None:
             cut = next(i for i, r in enumerate(runs) if r.run_id == crash_at)
             runs = runs[: cut + 1]
         return self._run_halves(table, runs, crash_at)
 
+    def load_path(self, path: str, run: Run) -> RunOutcome:
+        """Load the file at ``path``, or all files below it if it ends with ``/``, except those loaded before.
+
+        A file counts as loaded whatever path named it.
+        """
+        named = F.col("path").startswith(path) if path.endswith("/") else F.col("path") == path
+        return self._run_together(self._open(), [run], None, self.landing.files.where(named))[0]
+
+    def _open(self) -> Table:
+        table = self.table() if Table.exists(self.spark, self.table_location) else self.create()
+        self.state.guard(self.spec.source_dir, self.spec.target)
+        return table
+
     def _run_halves(self, table: Table, runs: list[Run], crash_at: int | None) -> list[RunOutcome]:
         try:
-            return self._run_together(table, runs, crash_at)
+            return self._run_together(table, runs, crash_at, self.landing.folder_files(self.spec.source_dir))
         except _DataError:
             half = len(runs) // 2
             return self._run_halves(table, runs[:half], crash_at) + self._run_halves(table, runs[half:], crash_at)
 
-    def _run_together(self, table: Table, runs: list[Run], crash_at: int | None) -> list[RunOutcome]:
-        """Plan and load ``runs`` as one job; a single run that hits a bad value fails alone."""
+    def _run_together(self, table: Table, runs: list[Run], crash_at: int | None, files: DataFrame) -> list[RunOutcome]:
+        """Plan and load ``runs`` over ``files`` as one job; a single run that hits a bad value fails alone."""
         spark = self.spark
         ledger = self.ledger().select("path")
-        files = self.landing.folder_files(self.spec.source_dir)
         assigned = assign_runs(files, runs, ledger)
         per_run = {int(r[RUN_IDX]): int(r.n) for r in assigned.groupBy(RUN_IDX).agg(F.count(F.lit(1)).alias("n")).collect()}
         next_batch = self._batch_ids()

@@ -239,6 +239,10 @@ class Table:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
+    def scan_load(self, load_id: int) -> DataFrame:
+        """Rows written for one load, committed or not."""
+        return self._scan().where(F.col(LOAD_ID) == load_id)
+
     def read(self, with_load_id: bool = False) -> DataFrame:
         """Rows of committed loads, in table column order."""
         loads = self.committed_loads()

@@ -25,9 +25,11 @@ from quayside.operators import ingest_reports as IR
 from quayside.operators import landing_reports as LR
 from quayside.operators import parsing as P
 from quayside.operators.ingest import CheckpointMismatchError, CopyInto, StreamIngest
+from quayside.operators.promotion import promote_rescued
 from quayside.operators.tables import LOAD_ID, Table
-from quayside.session import MERGE_SCHEMA_DEFAULT_CONF
+from quayside.session import MERGE_SCHEMA_DEFAULT_CONF, new_workspace
 from quayside.sources.landing import LandingZone
+from quayside.streaming.newest import current_rows, keep_newest
 
 BATCH_FOLDER = "/landing/retail/orders_batch/"
 JSON_FOLDER = "/landing/retail/orders_json/"
@@ -145,6 +147,23 @@ def copy_retry_after_cast_failure(spark: SparkSession, data_dir: str) -> DataFra
     return job.table().read(with_load_id=True).join(commits, LOAD_ID).drop(LOAD_ID)
 
 
+def copy_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch folder loaded by naming one file, the same file again, each month's folder and the whole folder."""
+    ws = Workspace.from_tables(spark, data_dir, label="by-path")
+    job = CopyInto(spark, replace(ws.spec("retail.orders_copy"), target="retail.orders_by_path"), ws.landing, ws.root)
+    files = ws.landing.folder_files(BATCH_FOLDER)
+    first = files.agg(F.min("path")).first()[0]
+    month = F.regexp_extract("path", f"^{BATCH_FOLDER}[0-9]{{4}}/[0-9]{{2}}/", 0).alias("month")
+    months = sorted(r.month for r in files.select(month).where("month <> ''").distinct().collect())
+    named = list(enumerate([first, first, *months, BATCH_FOLDER])) if first else []
+    start = _after_last_landing(files)
+    for run_id, path in named:
+        job.load_path(path, Run(run_id, start))
+    commits = job.table().commits().select(F.col("load_id").alias(LOAD_ID), "run_id")
+    loads = commits.join(spark.createDataFrame(named, "run_id BIGINT, loaded_from STRING"), "run_id").drop("run_id")
+    return job.table().read(with_load_id=True).join(loads, LOAD_ID).drop(LOAD_ID)
+
+
 def ledger_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of paths each batch target has taken, with the run that recorded each."""
     ws = loaded_workspace(spark, data_dir)
@@ -369,12 +388,52 @@ def stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.from_tables(spark, data_dir, label="backfill")
     base = ws.spec("retail.orders_evolving")
     spec = TargetSpec(**{**base.__dict__, "target": "retail.orders_backfill", "merge_schema": True})
-    last = ws.landing.folder_files(JSON_FOLDER).agg(F.max("landed_at").alias("m")).first().m
     job = StreamIngest(spark, spec, ws.landing, ws.root)
-    job.run([Run(0, last + dt.timedelta(seconds=1))])
+    job.run([Run(0, _after_last_landing(ws.landing.folder_files(JSON_FOLDER)))])
     return as_text(job.table().read(), ORDER_TEXT_COLUMNS)
 
 
+def _after_last_landing(files: DataFrame) -> dt.datetime:
+    last = files.agg(F.max("landed_at").alias("m")).first().m
+    return (last or dt.datetime(1970, 1, 1)) + dt.timedelta(seconds=1)
+
+
+def rebuild_with_stored_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rescue stream's table after its checkpoint and rows were lost: all files in one batch, under the first schema.
+
+    The schema has a folder of its own, so the new start does not infer another one.
+    """
+    ws = Workspace.from_tables(spark, data_dir, label="stored-schema")
+    spec, runs = ws.spec("retail.orders_rescued"), ws.runs("retail.orders_rescued")
+    schema_dir = f"{ws.root}/schemas/{spec.target}"
+    StreamIngest(spark, spec, ws.landing, ws.root, schema_dir=schema_dir).run(runs)
+    rebuilt = StreamIngest(spark, spec, ws.landing, new_workspace(spark, "rebuilt"), schema_dir=schema_dir)
+    next_id = max((r.run_id for r in runs), default=0) + 1
+    rebuilt.run([Run(next_id, _after_last_landing(ws.landing.folder_files(JSON_FOLDER)))])
+    return as_text(rebuilt.table().read(), ORDER_TEXT_COLUMNS)
+
+
+def promote_rescued_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rescue stream's rows in a wider table, in which the keys that it rescued have columns."""
+    narrow = loaded_workspace(spark, data_dir, "retail.orders_rescued").table("retail.orders_rescued")
+    wide = promote_rescued(narrow, f"{new_workspace(spark, 'promoted')}/orders_promoted", "retail.orders_promoted")
+    return as_text(wide.read(), ORDER_TEXT_COLUMNS)
+
+
+def orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's newest record, from a stream of order lines that repeats orders with later statuses."""
+    # A stream source takes a folder or a pattern, so this also reads a table that is one file.
+    lines = f"{data_dir.rstrip('/')}/{{landing_lines}}.parquet"
+    arriving = spark.readStream.schema(spark.read.parquet(lines).schema).parquet(lines)
+    landing = LandingZone(_landing(spark, data_dir).folder_files(JSON_FOLDER), arriving)
+    parsed = J.with_parsed_lines(landing.lines_of(landing.files, ["path", "landed_at"]))
+    orders = P.parse_with_rescue(parsed, FIXED_ORDER_SCHEMA, keep=["landed_at", "file_id", "line_no"]).where(F.col("order_id").isNotNull())
+    root = new_workspace(spark, "current")
+    keep_newest(orders, "order_id", ["landed_at", "file_id", "line_no"], f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    names = [n for n, _ in FIXED_ORDER_SCHEMA]
+    return current_rows(Table.open(spark, f"{root}/table")).select(*names, J.RESCUE_COLUMN, "file_id", "line_no")
+
+
 # -- landing and parsing -------------------------------------------------------------
 
 
