@@ -28,8 +28,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies."""
-    return near_duplicates.drop_near_duplicates(spark, docs)
+    """Keep one document of every group of near copies, which are at least 80% alike."""
+    return near_duplicates.drop_near_duplicates(spark, docs, similarity=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

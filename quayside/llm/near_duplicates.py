@@ -7,10 +7,10 @@ item from the start, so copies cost nothing further.
 Every item enters a few trees by its minwise shingles: items that share the
 chosen shingle meet in a node.  A small node is compared exhaustively on
 sketches; a large one branches again by further minwise shingles of its items,
-until its parts are small or so deep that all their items must be alike.  With
-twelve entries, a pair at the threshold misses every small node with a
-probability below one in a billion, and below one in five thousand where all its
-nodes branch to the full depth.
+until its parts are small or so deep that all their items must be alike.  The
+lower the threshold, the more trees an item enters: a pair at the threshold
+misses all of them with a probability below one in five thousand where all its
+nodes branch to the full depth, and far more rarely where nodes are small.
 
 Nodes only propose clusters.  Within each cluster, links are confirmed on the
 full shingle sets of the texts, and the documents' components follow from the
@@ -20,11 +20,12 @@ confirmed links alone.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,13 +33,12 @@ from quayside.llm.graph import connected_components, cut_lineage, local_componen
 from quayside.llm.text_arrays import blocks, mixed, ragged, shingle_sets, words_of
 
 SHINGLE_WORDS = 5
-SIMILARITY = 85  # percent
-ENTRIES = 12
+SIMILARITY = 85  # percent, unless told otherwise
+LEAST_SIMILARITY = 60  # below, an item would need more entries than its sketch has places
 SKETCH = 64
-# Sketches agree this often, or the pair is no candidate: 4.5 standard deviations below the threshold.
-SKETCH_MATCHES = int(SKETCH * SIMILARITY / 100 - 4.5 * (SKETCH * 0.85 * 0.15) ** 0.5)
 SMALL_NODE = 2_000
 DEPTH = 3
+MISSED = 1 / 5_000
 # A cluster is confirmed in parts of about so many items and shingles.
 PART_ITEMS = 1_500
 PART_SHINGLES = 1_000_000
@@ -54,31 +54,46 @@ _SKETCH_TYPE = T.StructType(
 )
 
 
+def tree_entries(similarity: int) -> int:
+    """The trees that an item enters, so that pairs at the threshold meet in large nodes too."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((similarity / 100) ** (DEPTH + 1))))
+
+
+def sketch_matches(similarity: int) -> int:
+    """Sketches agree this often, or the pair is no candidate: 4.5 standard deviations below the threshold."""
+    share = similarity / 100
+    return int(SKETCH * share - 4.5 * (SKETCH * share * (1 - share)) ** 0.5)
+
+
 def _digests(keys: np.ndarray, first: np.ndarray) -> list[bytes]:
     """A 128-bit digest of every shingle set."""
     return [hashlib.blake2b(keys[a:b].tobytes(), digest_size=16).digest() for a, b in zip(first[:-1], first[1:])]
 
 
-@F.arrow_udf(_SKETCH_TYPE)
-def sketched(texts: pa.Array) -> pa.Array:
+def sketched(text: str, n_entries: int) -> Column:
     """Set size, set digest, sketch and tree entries of each text."""
-    parts = []
-    for _, block in blocks(texts):
-        keys, first = shingle_sets(words_of(block), SHINGLE_WORDS)
-        size = np.diff(first)
-        some = np.flatnonzero(size)
-        least = np.zeros((len(block), SKETCH), dtype=np.uint64)
-        if len(some):
-            for k, factor in enumerate(_FACTORS):
-                least[some, k] = np.minimum.reduceat(keys * factor, first[some])
-        least = mixed(least)
-        sketch = (least & np.uint64(0xFFFF)).astype("<u2")
-        entries = pa.ListArray.from_arrays(
-            pa.array(np.arange(len(block) + 1) * ENTRIES, pa.int32()), pa.array(np.ascontiguousarray(least[:, :ENTRIES]).view(np.int64).ravel())
-        )
-        columns = [pa.array(size), pa.array(_digests(keys, first), pa.binary()), pa.array([r.tobytes() for r in sketch], pa.binary()), entries]
-        parts.append(pa.StructArray.from_arrays(columns, _SKETCH_TYPE.names))
-    return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_shingles", pa.int64()), ("item", pa.binary()), ("sketch", pa.binary()), ("entries", pa.list_(pa.int64()))]))
+
+    @F.arrow_udf(_SKETCH_TYPE)
+    def sketch(texts: pa.Array) -> pa.Array:
+        parts = []
+        for _, block in blocks(texts):
+            keys, first = shingle_sets(words_of(block), SHINGLE_WORDS)
+            size = np.diff(first)
+            some = np.flatnonzero(size)
+            least = np.zeros((len(block), SKETCH), dtype=np.uint64)
+            if len(some):
+                for k, factor in enumerate(_FACTORS):
+                    least[some, k] = np.minimum.reduceat(keys * factor, first[some])
+            least = mixed(least)
+            places = (least & np.uint64(0xFFFF)).astype("<u2")
+            entries = pa.ListArray.from_arrays(
+                pa.array(np.arange(len(block) + 1) * n_entries, pa.int32()), pa.array(np.ascontiguousarray(least[:, :n_entries]).view(np.int64).ravel())
+            )
+            columns = [pa.array(size), pa.array(_digests(keys, first), pa.binary()), pa.array([r.tobytes() for r in places], pa.binary()), entries]
+            parts.append(pa.StructArray.from_arrays(columns, _SKETCH_TYPE.names))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_shingles", pa.int64()), ("item", pa.binary()), ("sketch", pa.binary()), ("entries", pa.list_(pa.int64()))]))
+
+    return sketch(text)
 
 
 def _rooted(item: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
@@ -87,8 +102,9 @@ def _rooted(item: np.ndarray, root: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(item[other], pa.binary()), pa.array(item[root[other]], pa.binary())], ["a", "b"])
 
 
-def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_nodes(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """Compare the sketches of all items of each node, and link those that may be similar."""
+    matches = sketch_matches(similarity)
     for table in whole_groups(batches, "node"):
         node, size = table["node"].to_numpy(), table["n_shingles"].to_numpy()
         sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype="<u2").reshape(len(node), SKETCH)
@@ -98,15 +114,15 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             at = at[node[at] == node[at + step]]
             if not len(at):
                 break
-            near = at[100 * np.minimum(size[at], size[at + step]) >= SIMILARITY * np.maximum(size[at], size[at + step])]
-            near = near[np.count_nonzero(sketch[near] == sketch[near + step], axis=1) >= SKETCH_MATCHES]
+            near = at[100 * np.minimum(size[at], size[at + step]) >= similarity * np.maximum(size[at], size[at + step])]
+            near = near[np.count_nonzero(sketch[near] == sketch[near + step], axis=1) >= matches]
             left.append(near)
             right.append(near + step)
         if left:
             yield _rooted(table["item"].to_numpy(), local_components(len(node), np.concatenate(left), np.concatenate(right)))
 
 
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _confirm(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterator[pa.RecordBatch]:
     """Link the texts of each part of a cluster whose full sets reach the threshold."""
     for table in whole_groups(batches, "part"):
         part, item = table["part"].to_numpy(), table["item"].to_numpy()
@@ -115,11 +131,11 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [shingle_sets(words_of(b), SHINGLE_WORDS) for _, b in blocks(table["text"].slice(start, end - start).combine_chunks())]
             keys = np.concatenate([k for k, _ in sets])
             size = np.concatenate([np.diff(f) for _, f in sets])
-            a, b = similar_pairs(keys, size)
+            a, b = similar_pairs(keys, size, similarity)
             yield _rooted(item[start:end], local_components(end - start, a, b))
 
 
-def similar_pairs(keys: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(keys: np.ndarray, size: np.ndarray, similarity: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of sets that reach the threshold, by counting shared members.
 
     ``keys`` holds the members of one set after another, ``size`` their numbers.
@@ -136,7 +152,7 @@ def similar_pairs(keys: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.nd
     for i in range(len(size)):
         own = column[first[i] : first[i + 1]]
         common = np.bincount(holders[ragged(start[own], count[own])], minlength=len(size))
-        match = np.flatnonzero((100 * common >= SIMILARITY * (size[i] + size - common)) & (common > 0))
+        match = np.flatnonzero((100 * common >= similarity * (size[i] + size - common)) & (common > 0))
         match = match[match > i]
         left.append(np.full(len(match), i))
         right.append(match)
@@ -166,22 +182,25 @@ def _nodes(items: DataFrame) -> tuple[DataFrame, DataFrame]:
     return small.join(sketches, "item"), deep
 
 
-def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def near_duplicates(spark: SparkSession, documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept, text_key, component``.
 
+    Texts are linked from ``similarity`` percent on.
     ``component_id`` is the smallest ``doc_id`` that links lead to, and
     ``kept`` marks the document that bears it.  Null, empty and blank texts have
     no shingles and stand alone.  Rows with a null id take part; such a row is
     kept only if its whole component has no id.  ``text_key`` is a hash of the
     text, and ``component`` names the component also where ids are null.
     """
+    if not LEAST_SIMILARITY <= similarity < 100:
+        raise ValueError(f"similarity must be from {LEAST_SIMILARITY} to 99 percent, not {similarity}")
     text_key = F.xxhash64("text").alias("text_key")
-    sets = cut_lineage(spark, documents.select("doc_id", text_key, sketched("text").alias("s")).select("doc_id", "text_key", "s.*"))
+    sets = cut_lineage(spark, documents.select("doc_id", text_key, sketched("text", tree_entries(similarity)).alias("s")).select("doc_id", "text_key", "s.*"))
     items = sets.where("n_shingles > 0").groupBy("item").agg(F.min(F.struct("doc_id", "text_key", "n_shingles", "sketch", "entries")).alias("s"), F.min("doc_id").alias("least_id"))
     items = cut_lineage(spark, items.select("item", "least_id", "s.*"))
 
     nodes, deep = _nodes(items)
-    proposed = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_nodes, "a binary, b binary")
+    proposed = nodes.repartition("node").sortWithinPartitions("node").mapInArrow(lambda batches: _compare_nodes(batches, similarity), "a binary, b binary")
     clusters = connected_components(spark, proposed.union(deep))
 
     member = clusters.join(items.select("item", "doc_id", "text_key", "n_shingles"), F.col("node") == F.col("item"))
@@ -194,7 +213,7 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     member = member.select("item", F.col("doc_id").alias("id"), F.col("text_key").alias("key"), part.alias("part"))
     texts = documents.select("doc_id", "text", text_key)
     texts = texts.join(member, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))).select("part", "item", "text")
-    links = texts.repartition("part").sortWithinPartitions("part").mapInArrow(_confirm, "a binary, b binary")
+    links = texts.repartition("part").sortWithinPartitions("part").mapInArrow(lambda batches: _confirm(batches, similarity), "a binary, b binary")
 
     linked = connected_components(spark, links).withColumnRenamed("node", "item")
     rooted = items.select("item", "least_id").join(linked, "item", "left").withColumn("root", F.coalesce("root", "item"))
@@ -207,12 +226,12 @@ def near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
     return full.unionByName(alone, allowMissingColumns=True).select(*columns[0], kept, *columns[1])
 
 
-def drop_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, documents: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """The documents without their near copies: of each component, the row with the smallest id stays.
 
     Of rows that repeat both id and text, one stays.  Texts without words all stay.
     """
-    groups = near_duplicates(spark, documents).where(F.col("component").isNotNull())
+    groups = near_duplicates(spark, documents, similarity).where(F.col("component").isNotNull())
     first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("f"))
     first = first.select(F.col("f.doc_id").alias("_id"), F.col("f.text_key").alias("_text"))
     keyed = documents.withColumn("_key", F.xxhash64("text"))

@@ -5,9 +5,11 @@ import random
 import re
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quayside.llm import chat
 from quayside.llm.bpe import BytePairTokenizer
 from quayside.llm.decontaminate import contaminated
@@ -29,7 +31,7 @@ def test_tokens_equal_the_tokenizers_library():
     assert own.decode(ids).to_pylist() == [library.decode(e, skip_special_tokens=False) for e in expected]
 
 
-def _brute_force(rows):
+def _brute_force(rows, similarity):
     """The smallest id of each row's component, by comparing all pairs."""
     sets = []
     for _, text in rows:
@@ -38,13 +40,14 @@ def _brute_force(rows):
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 85 * len(a | b):
+            if a and 100 * len(a & b) >= similarity * len(a | b):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     return {rows[i][0]: min(rows[j][0] for j in range(len(rows)) if group[j] == group[i]) for i in range(len(rows))}
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("similarity", [85, 80])
+def test_near_duplicates_equal_all_pairs(spark, similarity):
     rng = random.Random(5)
     texts = [None, "", "  ", "one two", "One  two", "three"]
     for _ in range(12):
@@ -55,11 +58,20 @@ def test_near_duplicates_equal_all_pairs(spark):
                 copy[rng.randrange(80)] = "new" + str(rng.random())
             texts.append(" ".join(copy))
     rows = [(7 * i % 101, t) for i, t in enumerate(texts)]
-    found = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.component_id for r in found} == _brute_force(rows)
+    found = near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), similarity).collect()
+    assert {r.doc_id: r.component_id for r in found} == _brute_force(rows, similarity)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_pipeline_drops_copies_from_80_percent_on(spark):
+    words = [f"word{i}" for i in range(60)]
+    # Of 56 shingles, a change of the fifth word from the end leaves 51 (similarity 0.84), changes of both ends' fifth words 46 (0.70).
+    near, far = [*words[:-5], "new", *words[-4:]], [*words[:4], "old", *words[5:-5], "other", *words[-4:]]
+    rows = [(i, " ".join(w)) for i, w in enumerate([words, near, far])]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_one_row_of_each_group_stays(spark):
     text = "a b c d e f g h"
     rows = [(2, text, 1), (1, text, 2), (1, text, 3), (None, text, 4), (3, None, 5), (3, None, 6), (4, "other", 7)]
