@@ -1,7 +1,7 @@
 """Judge web addresses by rules, and by the words in them where no rule fits.
 
 Host names run words together.  Each name is split into its likeliest words by
-unigram frequencies (Viterbi), which are counted in the titles of all pages.  A
+unigram frequencies (Viterbi), which are counted in the texts of all pages.  A
 naive Bayes model then weighs the words of host and path.  Its examples are the
 addresses themselves: those with a word of an unwanted topic in their host
 stand for unwanted ones, all others for the rest.
@@ -34,6 +34,12 @@ def host_and_path(url: str) -> tuple[Column, Column]:
     return F.translate(part(1), _UPPER, _LOWER), part(2)
 
 
+def page_text(html: str) -> Column:
+    """A page's words without scripts, styles, comments, tags and character references; what is never closed runs to the end."""
+    hidden = r"(?is)<(script|style)\b.*?(?:</\1\b[^>]*>?|\z)|<!--.*?(?:-->|\z)|</?[a-z!?][^>]*>?|&#?\w{1,32};"
+    return F.regexp_replace(html, hidden, " ")
+
+
 def fitting_rule(host: Column, path: Column, rules: list[str]) -> Column:
     """The longest of ``rules`` (``host/path``) that fits a host or its subdomains and the start of a path; else null."""
     out = F.lit(None).cast("string")
@@ -73,7 +79,7 @@ def segment_names(names: DataFrame, texts: DataFrame) -> DataFrame:
     counts = texts.select(word).where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 1
     costs = counts.select("word", (F.lit(math.log(total + 1)) - F.log("n")).alias("cost"))
-    # A topic word counts as a common word, also where no title has it.
+    # A topic word counts as a common word, also where no page has it.
     topics = F.transform(F.array(*map(F.lit, UNWANTED)), lambda w: F.struct(w.alias("word"), F.lit(5.0).alias("cost")))
 
     places = F.sequence(F.lit(1), F.length("name"))
@@ -92,7 +98,7 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFram
     rule fits.  Empty hosts and paths have no words and get the model's prior.
     """
     host, path = host_and_path("url")
-    pages = pages.select("page_id", host.alias("host"), path.alias("path"), F.regexp_extract("html", r"(?is)<title[^>]*>(.*?)</title", 1).alias("text"))
+    pages = pages.select("page_id", host.alias("host"), path.alias("path"), page_text("html").alias("text"))
     hosts = pages.select("host").distinct()
     labels = hosts.select("host", F.explode(F.split("host", r"[^\p{L}]+")).alias("name"))
     words = segment_names(labels.select("name").distinct(), pages.select("text"))

@@ -5,7 +5,7 @@ import random
 
 from quayside.llm.revisits import resolve_revisits
 from quayside.llm.top_k import exact_top_k, whole_numbers
-from quayside.llm.url_filter import judge_urls
+from quayside.llm.url_filter import judge_urls, page_text
 
 
 def test_rules_decide_first_and_the_longest_wins(spark):
@@ -26,6 +26,27 @@ def test_rules_decide_first_and_the_longest_wins(spark):
     assert [got[i] for i in range(len(urls))] == list(urls.values())
 
 
+def test_words_of_whole_pages_keep_host_names_whole(spark):
+    page = "<html><title>home</title><style>.lo {}</style><script>up = '<p>lo'</script><body class='up'>Your <b>uploads</b> &amp; files</body></html>"
+    rows = [(i, f"http://{host}/a", page) for i, host in enumerate(["uploads.example.com", *[f"plain{n}.net" for n in range(20)], "cheapads.net"])]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string, html string"), [], [])
+    assert {r.host for r in judged.where("verdict = 'block'").collect()} == {"cheapads.net"}
+
+
+def test_page_text_leaves_markup_out(spark):
+    pages = {
+        "<title>a</title><p class='x'>b<br/>c</p>": "a b c",
+        "a<SCRIPT src=x>if (1 < 2) {}</Script >b<style>p {}</style>c": "a b c",
+        "a<!-- <p>no</p> -->b&nbsp;c &#233; 1 < 2": "a b c 1 < 2",
+        "a<script>never closed": "a",
+        "a<scripted>b<p unfinished": "a b",
+        "": "",
+        None: None,
+    }
+    frame = spark.createDataFrame([(h,) for h in pages], "html string").select("html", page_text("html").alias("text"))
+    assert {r.html: r.text and " ".join(r.text.split()) for r in frame.collect()} == pages
+
+
 def test_revisits_refer_to_the_latest_earlier_response(spark):
     t = lambda hours: dt.datetime(2026, 1, 1) + dt.timedelta(hours=hours)
     # Made-up records; the second response shares its time with a revisit.
