@@ -11,6 +11,8 @@ response of each.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,7 +59,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     headers = F.coalesce("headers", F.create_map().cast("map<string,string>"))
     stored = F.coalesce("r.headers", F.create_map().cast("map<string,string>"))
     differs = [stored[name] != headers[name] for name in ("etag", "last-modified")] + [F.col("r.digest") != F.col("digest")]
-    changed = F.coalesce(*differs, F.lit(False))
+    # A validator that one of the records lacks says nothing.
+    changed = reduce(Column.__or__, [F.coalesce(d, F.lit(False)) for d in differs])
     status = F.when(F.col("r").isNull(), "missing").when(changed, "changed").otherwise("resolved")
     updates = F.map_filter(headers, lambda name, _: ~name.isin(*KEPT_HEADERS))
     merged = F.map_concat(F.map_filter(stored, lambda name, _: ~F.map_contains_key(updates, name)), updates)

@@ -68,6 +68,21 @@ def test_revisits_refer_to_the_latest_earlier_response(spark):
     assert got[3].headers == {"etag": "1", "content-length": "9", "age": "7"}
 
 
+def test_any_differing_validator_means_changed(spark):
+    t = lambda hours: dt.datetime(2026, 1, 1) + dt.timedelta(hours=hours)
+    # Made-up records; all revisits have the response's etag.
+    rows = [
+        (1, "response", "http://a.com/x", t(0), "d1", {"etag": "1", "last-modified": "Mon"}),
+        (2, "revisit", "http://a.com/x", t(1), "d1", {"etag": "1", "last-modified": "Mon"}),
+        (3, "revisit", "http://a.com/x", t(2), None, {"etag": "1", "last-modified": "Tue"}),
+        (4, "revisit", "http://a.com/x", t(3), "d2", {"etag": "1"}),
+        (5, "revisit", "http://a.com/x", t(4), None, {"etag": "1"}),
+    ]
+    frame = spark.createDataFrame(rows, "record_id long, kind string, url string, captured_at timestamp, digest string, headers map<string,string>")
+    got = {r.record_id: r.status for r in resolve_revisits(frame).collect()}
+    assert got == {2: "resolved", 3: "changed", 4: "changed", 5: "resolved"}
+
+
 def test_nearest_vectors_equal_a_full_comparison(spark):
     rng = random.Random(9)
     rows = [(i, [rng.uniform(-1, 1) for _ in range(8)]) for i in range(300)]
