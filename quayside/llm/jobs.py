@@ -71,7 +71,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
     model = toxicity.fit_toxicity(documents, labels.where(~held_out()))
     scored = documents.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(model).alias("p"))
-    names = {c: f"{c}_score" for c in model.categories}
+    names = {c: f"{c}_score" for c in reversed(model.categories)}
     return scored.select("doc_id", "held_out", *[F.col(f"p.{c}").alias(n) for c, n in names.items()], (F.col("p.toxic") >= toxicity.THRESHOLD).alias("toxic"))
 
 

@@ -2,7 +2,8 @@
 
 The categories are predicted in order, and each model sees the probabilities of
 the categories before it.  While training, those come from models that had not
-seen the row (out-of-fold), so a later model learns how far to trust them.
+seen the row (out-of-fold), so a later model learns how far to trust them.  The
+overall category comes last, so that it draws on all others.
 
 A text's features are its distinct words and word beginnings of four to six
 bytes, which also meet inflected forms.  Weights are never negative: no word
@@ -34,9 +35,9 @@ from quayside.llm.linear import (
 from quayside.llm.text_arrays import Words, blocks, mixed, words_of
 
 SAMPLE_PER_CLASS = 1_000
-CATEGORIES = ("toxic", "repeated", "severe")
+CATEGORIES = ("severe", "repeated", "toxic")
 FOLDS = 3
-# A text is toxic from this probability on: one telling word gives more, and texts without one stay below 0.01.
+# A text is toxic from this probability on: one telling word gives more, and texts without one stay below 0.02.
 THRESHOLD = 0.1
 
 _PREFIXES = (4, 5, 6)
@@ -96,7 +97,7 @@ def grades(x: Examples) -> np.ndarray:
     telling = (inside >= 4) & (outside == 0)
     held = np.bincount(row, weights=telling[column], minlength=x.rows)
     lower, upper = np.quantile(held[toxic], [1 / 3, 2 / 3]) if toxic.any() else (0, 0)
-    return np.stack([toxic, toxic & (held > lower), toxic & (held > upper)], axis=1).astype(np.float64)
+    return np.stack([toxic & (held > upper), toxic & (held > lower), toxic], axis=1).astype(np.float64)
 
 
 def _common_terms(x: Examples, least: int = 3) -> Examples:

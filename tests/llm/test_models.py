@@ -45,6 +45,17 @@ def test_odd_texts_have_defined_results(spark, data_dir, odd):
     assert rows[7][1:] == rows[8][1:]
 
 
+def test_overall_toxicity_draws_on_the_other_categories(spark, data_dir):
+    model = toxicity.fit_toxicity(jobs.table(spark, data_dir, "documents"), jobs.table(spark, data_dir, "labels"))
+    assert model.links[:, model.categories.index("toxic")].any()
+
+
+def test_toxicity_on_held_out_documents(spark, data_dir):
+    labels = jobs.table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    scored = jobs.score_toxicity(spark, data_dir).join(labels, "doc_id").where("held_out")
+    assert scored.agg(F.avg((F.col("toxic").cast("int") == F.col("label")).cast("int"))).first()[0] > 0.9
+
+
 def test_models_without_any_label(spark, odd):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int, lang string")
     assert odd.select(quality.quality_score(quality.fit_quality(odd, none)).alias("s")).where("s != 0.5").count() == 0
