@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from quayside.session import shared_root
 
+# A node's links are dealt to so many parts.
+PARTS = 256
+
 
 def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Keep a result in the shared checkpoint folder, where it outlives lost executors."""
@@ -22,9 +25,10 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (``a, b``) to the smallest node of its component: ``node, root``.
 
     Alternates the two star operations: each node first hands its larger
-    neighbours, then its smaller ones, to its smallest neighbour.  Every step
-    takes minima before the shuffle, so a hub with many links is no burden, and
-    the number of steps grows with the logarithm of the graph's size.
+    neighbours, then its smaller ones, to its smallest neighbour.  A hub's links
+    are dealt to many parts, each with a copy of the hub's minimum, so none of
+    them gathers in one task, and the number of steps grows with the logarithm
+    of the graph's size.
     """
     a, b = F.col("a"), F.col("b")
     links = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
@@ -34,12 +38,19 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         if now == state:
             return links.select(a.alias("node"), b.alias("root")).union(links.select(b, b).distinct())
         state = now
-        both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.where(b > a).join(least, "a").select(b.alias("a"), F.col("m").alias("b")).where(a != b).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(least, "a").where(b != F.col("m")).select(b.alias("a"), F.col("m").alias("b"))
-        links = cut_lineage(spark, small.union(least.select("a", F.col("m").alias("b"))).distinct())
+        large = _with_least(links.union(links.select("b", "a"))).where(b > a)
+        large = large.select(b.alias("a"), F.least("m", a).alias("b")).where(a != b).distinct()
+        small = _with_least(large)
+        handed = small.where(b != F.col("m")).select(b.alias("a"), F.col("m").alias("b"))
+        links = cut_lineage(spark, handed.union(small.select("a", F.col("m").alias("b"))).distinct())
+
+
+def _with_least(links: DataFrame) -> DataFrame:
+    """The links with each node's smallest neighbour ``m``."""
+    dealt = links.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
+    least = dealt.groupBy("a", "part").agg(F.min("b").alias("m"))
+    everywhere = least.select("a", "part").join(least.groupBy("a").agg(F.min("m").alias("m")), "a")
+    return dealt.join(everywhere, ["a", "part"]).select("a", "b", "m")
 
 
 def local_components(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from quayside.llm import (
     bpe,
     decontaminate,
+    fingerprints,
     language,
     near_duplicates,
     quality,
     top_k,
     toxicity,
     url_filter,
+    whitening,
 )
 
 
@@ -80,6 +82,12 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(spark, table(spark, data_dir, "documents")).drop("text_key", "component")
 
 
+def group_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal digits, and the smallest id of its group of near copies."""
+    groups = fingerprints.fingerprint_groups(spark, table(spark, data_dir, "documents"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
 def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items that documents contain."""
     return decontaminate.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -97,3 +105,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = embeddings.select(F.col("vec_id").alias("id"), top_k.whole_numbers("embedding").alias("vector"))
     best = top_k.exact_top_k(spark, vectors, vectors.where(F.col("id") % 50 == 0), k=5)
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first four whitened components of all distinct ones.
+
+    ``deviation`` is null where it is beyond a long.
+    """
+    embeddings = table(spark, data_dir, "embeddings")
+    vectors = embeddings.select(F.col("vec_id").alias("id"), top_k.whole_numbers("embedding").alias("vector"))
+    return whitening.whiten(spark, vectors).withColumn("deviation", F.col("deviation").try_cast("long")).withColumnRenamed("id", "vec_id")
