@@ -12,7 +12,7 @@ value fits its column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,12 +49,12 @@ def _col(c: Column | str) -> Column:
 
 def trimmed(value: Column | str) -> Column:
     """The line without surrounding white space (spaces, tabs, CR, LF)."""
-    return F.regexp_replace(_col(value), r"^\s+|\s+$", "")
+    return F.btrim(_col(value), F.lit(" \t\n\x0b\f\r"))
 
 
 def is_blank(value: Column | str) -> Column:
     """True for an empty or white-space-only line."""
-    return trimmed(value) == F.lit("")
+    return ~_col(value).rlike(r"\S")
 
 
 def parse_object(value: Column | str) -> Column:
@@ -117,19 +117,40 @@ def fits(kind: Column, dtype: str) -> Column:
     return F.lit(True)
 
 
-def as_written(value: Column | str, name: Column, v: Column) -> Column:
-    """A line's value ``v`` under ``name`` as compact JSON, with its numbers spelled and its keys ordered as in the line.
+def spelled_texts(value: Column | str, obj: Column) -> Column:
+    """The line's values as compact JSON texts by key, numbers marked; null if the parsed object keeps every value's spelling.
 
-    A variant forgets both.  So a value that may differ is taken from the line
-    once more, in which numbers stand as texts behind a control character that
-    valid JSON text holds only in escaped form.
+    A variant forgets how a number was spelled, and sorts nested keys.  So lines
+    with such values are read once more, with numbers as texts that begin with a
+    control character, which valid JSON text only holds in escaped form.
     """
     marked = F.regexp_replace(_col(value), TEXT_OR_NUMBER, "$1\u0001$2\u0002")
     for mark, text in (("\u0001\u0002", ""), ("\u0001", '"\\u0001'), ("\u0002", '"')):
         marked = F.replace(marked, F.lit(mark), F.lit(text))
-    found = F.call_function("get_json_object", marked, F.concat(F.lit("$['"), name, F.lit("']")))
-    found = F.regexp_replace(found, rf'^\x{{1}}|"\\u0001({NUMBER})"', "$1")
-    return F.when(value_kind(v).isin(BIGINT, BOOLEAN, STRING), F.to_json(v)).otherwise(F.coalesce(found, F.to_json(v)))
+
+    def forgotten(v: Column) -> Column:
+        kind = value_kind(v)
+        # An integer is kept as it is, unless it is a zero with a sign.
+        return ~kind.isin(BIGINT, BOOLEAN, STRING, "VOID") | ((kind == F.lit(BIGINT)) & (F.to_json(v) == "0"))
+
+    return F.when(F.exists(F.map_values(obj), forgotten), F.from_json(marked, "map<string,string>", STRICT_JSON))
+
+
+def as_written(texts: Column, name: Column, v: Column) -> Column:
+    """The value ``v`` under ``name`` as compact JSON, with its numbers spelled and its keys ordered as in the line.
+
+    ``texts`` are the line's ``spelled_texts``.
+    """
+    found = F.regexp_replace(texts[name], rf'^\x{{1}}|"\\u0001({NUMBER})"', "$1")
+    return F.when(value_kind(v).isin(STRING, BOOLEAN, "VOID"), F.to_json(v)).otherwise(F.coalesce(found, F.to_json(v)))
+
+
+def object_text(entries: Column, texts: Column, named: Callable[[Column], Column] = lambda key: key, last: Column | None = None) -> Column:
+    """Parsed entries as one compact JSON object, with values ``as_written``; ``last`` is a further member's text."""
+    member = lambda e: F.concat(F.to_json(named(e["key"]).cast("variant")), F.lit(":"), as_written(texts, e["key"], e["value"]))
+    members = F.transform(F.map_entries(entries), member)
+    members = members if last is None else F.array_append(members, last)
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
 def typed_value(v: Column, dtype: str, written: Column) -> Column:
@@ -154,12 +175,12 @@ def spark_type(dtype: str) -> str:
     return {BIGINT: "bigint", DOUBLE: "double", BOOLEAN: "boolean", STRING: "string"}[dtype]
 
 
-def typed_columns(obj: Column, columns: Mapping[str, str], value: str = "value") -> list[Column]:
-    """One typed column per entry of ``columns`` (name -> type), read from ``valid_object`` of the line ``value``."""
+def typed_columns(obj: Column, columns: Mapping[str, str]) -> list[Column]:
+    """One typed column per entry of ``columns`` (name -> type), read from ``valid_object`` and the line's ``_text``."""
     out = []
     for name, dtype in columns.items():
         v = obj.getItem(name)
-        out.append(typed_value(v, dtype, as_written(value, F.lit(name), v)).cast(spark_type(dtype)).alias(name))
+        out.append(typed_value(v, dtype, as_written(F.col("_text"), F.lit(name), v)).cast(spark_type(dtype)).alias(name))
     return out
 
 
@@ -194,26 +215,21 @@ def entries_without_column(raw: Column, columns: Mapping[str, str]) -> Column:
     return F.map_filter(raw, keep)
 
 
-def rescued_entries(raw: Column, columns: Mapping[str, str]) -> Column:
-    """``entries_without_column`` under the names that they have in the rescue column."""
-    return F.transform_keys(entries_without_column(raw, columns), lambda k, v: escape_key(k))
-
-
 def rescue_payload(value: Column, obj: Column, kind: Column, path: Column, columns: Mapping[str, str]) -> Column:
     """The ``_rescued_data`` text of a line.
 
     Null when everything fitted; otherwise a compact JSON object of the
-    rescued keys with their input values, then ``_file_path``.  A line that is
-    not one JSON object with distinct keys is kept whole under
+    rescued keys with their values as the line spells them, then ``_file_path``.
+    A line that is not one JSON object with distinct keys is kept whole under
     ``_corrupt_record``.
     """
-    path_v = path.cast("variant")
-    entries = rescued_entries(obj, columns)
-    corrupt = F.create_map(F.lit(CORRUPT_KEY), value.cast("variant"), F.lit(FILE_PATH_KEY), path_v)
+    path_member = F.concat(F.lit(f'"{FILE_PATH_KEY}":'), F.to_json(path.cast("variant")))
+    entries = entries_without_column(obj, columns)
+    corrupt = F.concat(F.lit(f'{{"{CORRUPT_KEY}":'), F.to_json(value.cast("variant")), F.lit(","), path_member, F.lit("}"))
     return (
         F.when(kind == F.lit(BLANK), F.lit(None).cast("string"))
-        .when(kind != F.lit(OBJECT), F.to_json(corrupt))
-        .when(F.size(entries) > 0, F.to_json(F.map_concat(entries, F.create_map(F.lit(FILE_PATH_KEY), path_v))))
+        .when(kind != F.lit(OBJECT), corrupt)
+        .when(F.size(entries) > 0, object_text(entries, F.col("_text"), escape_key, path_member))
     )
 
 
@@ -222,8 +238,7 @@ def mistyped_entries(obj: Column, columns: Mapping[str, str]) -> Column:
     known = {n: d for n, d in columns.items() if d != STRING}
     if not known:
         return F.map_filter(obj, lambda k, v: F.lit(False))
-    entries = rescued_entries(obj, columns)
-    return F.map_filter(entries, lambda k, v: k.isin(*list(known)))
+    return F.map_filter(entries_without_column(obj, columns), lambda k, v: k.isin(*list(known)))
 
 
 def text_columns(obj: Column, names: list[str]) -> list[Column]:
@@ -235,12 +250,13 @@ def text_columns(obj: Column, names: list[str]) -> list[Column]:
 
 
 def with_parsed_lines(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_raw``, ``_kind`` and ``_obj`` to a frame of lines, parsing each line once.
+    """Add ``_raw``, ``_kind``, ``_obj`` and ``_text`` to a frame of lines, parsing each line once.
 
-    The three steps are separate projections on purpose: ``_raw`` is used
+    The steps are separate projections on purpose: ``_raw`` is used
     several times by the later steps, and keeping it as its own column stops
     the optimizer from inlining (and so re-running) the JSON parse.
     """
     df = df.withColumn("_raw", parse_object(value))
     df = df.withColumn("_kind", line_kind(value, F.col("_raw")))
-    return df.withColumn("_obj", valid_object(F.col("_raw"), F.col("_kind")))
+    df = df.withColumn("_obj", valid_object(F.col("_raw"), F.col("_kind")))
+    return df.withColumn("_text", spelled_texts(value, F.col("_obj")))

@@ -15,11 +15,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.config import Run, TargetSpec, load_schedule, load_targets, target_by_name
-from quayside.operators.ingest import CopyInto, SimulatedCrash, StreamIngest, TargetJob
+from quayside.operators.ingest import BeforeCommit, CopyInto, TargetJob
 from quayside.operators.tables import Table
 from quayside.plans.evolution import RunOutcome
 from quayside.session import new_workspace
 from quayside.sources.landing import LandingZone
+from quayside.streaming.autoload import ScheduledStream
 
 
 @dataclass
@@ -45,39 +46,19 @@ class Workspace:
     def spec(self, target: str) -> TargetSpec:
         return target_by_name(self.targets, target)
 
-    def job(self, target: str | TargetSpec, merge_schema: bool | None = None, state_dir: str | None = None) -> TargetJob:
+    def job(self, target: str | TargetSpec, merge_schema: bool | None = None, before_commit: BeforeCommit | None = None) -> TargetJob:
         spec = target if isinstance(target, TargetSpec) else self.spec(target)
         if spec.is_stream:
-            return StreamIngest(self.spark, spec, self.landing, self.root, merge_schema=merge_schema, state_dir=state_dir)
-        return CopyInto(self.spark, spec, self.landing, self.root, state_dir=state_dir)
+            return ScheduledStream(self.spark, spec, self.landing, self.root, merge_schema=merge_schema, before_commit=before_commit)
+        return CopyInto(self.spark, spec, self.landing, self.root, before_commit=before_commit)
 
     def runs(self, target: str) -> list[Run]:
         return list(self.schedule.get(target, []))
 
-    def run_target(self, target: str, crash_runs: set[int] | frozenset = frozenset(), merge_schema: bool | None = None) -> list[RunOutcome]:
-        """Run every scheduled run of ``target`` in order.
-
-        ``crash_runs`` names runs that end abruptly after writing their rows and
-        before committing them; the following run restarts from the same state,
-        as a scheduler would after a lost driver.
-        """
-        job = self.job(target, merge_schema=merge_schema)
-        runs = self.runs(target)
-        out: list[RunOutcome] = []
-        start = 0
-        for crash in sorted(crash_runs, key=lambda rid: [r.run_id for r in runs].index(rid)):
-            cut = [r.run_id for r in runs].index(crash)
-            if cut < start:
-                continue
-            try:
-                out += job.run(runs[start : cut + 1], crash_at=crash)
-            except SimulatedCrash:
-                out += []
-            start = cut + 1
-        if start < len(runs):
-            out += job.run(runs[start:])
-        self.outcomes[target] = out
-        return out
+    def run_target(self, target: str) -> list[RunOutcome]:
+        """Run every scheduled run of ``target`` in order."""
+        self.outcomes[target] = self.job(target).run(self.runs(target))
+        return self.outcomes[target]
 
     def run_all(self) -> dict[str, list[RunOutcome]]:
         for spec in self.targets:

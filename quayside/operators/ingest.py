@@ -1,22 +1,13 @@
-"""Run a target's scheduled loads: batch copies and checkpointed streams.
+"""What all loads share, and the batch loads.
 
-Both kinds follow the same commit protocol, which makes a crash at any point
-harmless:
+A load writes its rows into its own ``_load_id`` partition, and then commits:
+one row in the table's commit log makes both the rows and the load's ledger
+entries visible.  So a crash at any point neither loses nor doubles rows.
 
-1. log which files each batch reads (the offsets log, ``reads/``);
-2. write the batch's rows into its own ``_load_id`` partition;
-3. commit the load in the table's commit log, which also makes the batch's
-   ledger entries (reads joined to commits) visible.
-
-A replayed batch keeps its load id, so its partition is overwritten rather
-than appended; a batch that never committed is invisible to readers.
-
-Runs are planned for a whole stretch of the schedule at once.  One pass over
-the lines gathers per-batch key statistics; the drift policy then walks the
-runs on the driver (``plans.evolution``), and one more pass writes every
-committed batch.  Work therefore grows with the data, not with the number of
-scheduled runs, and a scheduler that calls ``run`` once per run gets exactly
-the same tables and logs as one that backfills the whole schedule.
+The runs of a schedule load together.  One job writes the files of all of them,
+so work grows with the data and not with the number of runs, and a scheduler
+that calls ``run`` once for each run gets the same tables and logs as one that
+catches up on a whole schedule.
 """
 
 from __future__ import annotations
@@ -24,28 +15,25 @@ from __future__ import annotations
 import datetime as dt
 import json
 import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.config import RESCUE, Run, TargetSpec
+from quayside.config import Run, TargetSpec
 from quayside.functions import csv_lines as C
 from quayside.functions import json_lines as J
 from quayside.operators.tables import LOAD_ID, Table, read_parquet_or_empty
-from quayside.plans.evolution import (
-    FAILED,
-    IDLE,
-    OK,
-    BatchStats,
-    DriftPolicy,
-    KeyStat,
-    PolicyState,
-    RunOutcome,
-    SchemaVersion,
+from quayside.plans.evolution import FAILED, IDLE, OK, Columns, RunOutcome, SchemaVersion
+from quayside.plans.schedule import (
+    RUN_IDX,
+    assign_every_version,
+    assign_runs,
+    current_versions,
+    int_map,
 )
-from quayside.plans.schedule import RUN_IDX, assign_runs, int_map
-from quayside.session import merge_schema_default
+from quayside.session import small_frame
 from quayside.sources.landing import LandingZone
 
 READS_SCHEMA = (
@@ -59,22 +47,25 @@ RUNS_SCHEMA = (
 )
 GUARD_SCHEMA = "value STRING"
 CAST_ERRORS = ("CAST_INVALID_INPUT", "CAST_OVERFLOW", "ARITHMETIC_OVERFLOW", "NUMERIC_VALUE_OUT_OF_RANGE", "DATETIME_OVERFLOW", "CANNOT_PARSE_TIMESTAMP")
+# A select list's cast of one field.
+PLAIN_CAST = re.compile(r"\s*cast\s*\(\s*(?P<field>\w+|`[^`]+`)\s+as\s+(?P<type>[\w ]+(?:\([\d, ]+\))?)\s*\)(?P<alias>.*)", re.IGNORECASE | re.DOTALL)
+PLAIN_FIELD = re.compile(r"\s*(\w+|`[^`]+`)(\s+as\s+\S+)?\s*", re.IGNORECASE)
+TASK_BYTES = 128_000_000
+
+# Called with a load's ids after its rows are written and before they are committed.
+BeforeCommit = Callable[[list[int]], None]
 
 
 class CheckpointMismatchError(RuntimeError):
     """A job was started with a checkpoint that belongs to another source or table."""
 
 
-class SimulatedCrash(RuntimeError):
-    """Raised by a recovery drill to end a run between writing rows and committing them."""
-
-
 def _ts(x) -> dt.datetime:
     return x.replace(tzinfo=None) if isinstance(x, dt.datetime) else x
 
 
 class LoadState:
-    """The folder where a target keeps its guard, offsets log, schema versions and run log.
+    """The folder where a target keeps its guard, the files that its runs read, its schema versions and run log.
 
     The schema versions may have a folder of their own, which outlives a lost checkpoint.
     """
@@ -102,7 +93,7 @@ class LoadState:
                 )
             return
         text = json.dumps({"source_dir": source_dir, "target": target})
-        self.spark.createDataFrame([(text,)], GUARD_SCHEMA).coalesce(1).write.mode("append").text(self._p("metadata"))
+        small_frame(self.spark, [(text,)], GUARD_SCHEMA).coalesce(1).write.mode("append").text(self._p("metadata"))
 
     def reads(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self._p("reads"), READS_SCHEMA)
@@ -112,6 +103,9 @@ class LoadState:
         out = [SchemaVersion(r.version, r.run_id, [tuple(c) for c in json.loads(r.columns)]) for r in rows]
         return sorted(out, key=lambda v: v.version)
 
+    def add_schema(self, version: int, run_id: int, columns: Columns) -> None:
+        self.append_rows("schemas", [(version, run_id, json.dumps([list(c) for c in columns]))], SCHEMAS_SCHEMA)
+
     def schema_log(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self._p("schemas"), SCHEMAS_SCHEMA)
 
@@ -123,7 +117,7 @@ class LoadState:
 
     def append_rows(self, name: str, rows: list, schema: str) -> None:
         if rows:
-            self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(self._p(name))
+            small_frame(self.spark, rows, schema).coalesce(1).write.mode("append").parquet(self._p(name))
 
 
 # -- per-format parsing ---------------------------------------------------------
@@ -162,8 +156,8 @@ def key_stat_columns(file_format: str, v: F.Column) -> list[F.Column]:
     ]
 
 
-def batch_key_stats(parsed: DataFrame, file_format: str, group: str) -> DataFrame:
-    """One row per (group, key) with value-kind counts, plus line counts attributed to each line's first key.
+def key_counts(parsed: DataFrame, file_format: str, group: str) -> DataFrame:
+    """One row per (group, key) with counts of the values' types, plus line counts attributed to each line's first key.
 
     A single pass: each line explodes into its entries (or one empty entry),
     and partial aggregation runs before the shuffle, so a hot key or batch
@@ -195,25 +189,6 @@ def batch_key_stats(parsed: DataFrame, file_format: str, group: str) -> DataFram
     )
 
 
-def batch_row_counts(parsed: DataFrame, file_format: str, group: str) -> DataFrame:
-    """``batch_key_stats`` without the keys: one row per group with its number of table rows."""
-    none = [F.lit(0).alias(c) for c in ("objects", "present", "nonnull", "bigint", "number", "boolean")]
-    rows = parsed.where(row_filter(file_format)).groupBy(group).agg(F.count(F.lit(1)).alias("rows"))
-    return rows.select(group, F.lit(None).cast("string").alias("_key"), "rows", *none)
-
-
-def collect_batch_stats(stats: DataFrame, group: str) -> dict[int, BatchStats]:
-    out: dict[int, BatchStats] = {}
-    for r in stats.collect():
-        b = out.setdefault(int(r[group]), BatchStats(int(r[group]), -1))
-        b.nonblank += int(r.rows or 0)
-        b.objects += int(r.objects or 0)
-        if r._key is not None:
-            s = b.keys.setdefault(r._key, KeyStat())
-            s.add(KeyStat(int(r.present), int(r.nonnull), int(r.bigint), int(r.number), int(r.boolean)))
-    return out
-
-
 def typed_rows(parsed: DataFrame, file_format: str, columns: list[tuple[str, str]], path: str = "path") -> DataFrame:
     """Table rows of parsed lines under ``columns`` (which may include ``_rescued_data``)."""
     data = {n: t for n, t in columns if n != J.RESCUE_COLUMN}
@@ -225,17 +200,14 @@ def typed_rows(parsed: DataFrame, file_format: str, columns: list[tuple[str, str
     return parsed.where(row_filter(file_format)).select(*cols, *[c for c in (LOAD_ID,) if c in parsed.columns])
 
 
-def _range_layout(df: DataFrame, rows: int, spark: SparkSession) -> DataFrame:
-    """Cluster lines by load before parsing and writing, so each task writes one or two load partitions.
+def dealt_by_load(lines: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Deal lines to tasks by load, so that each load is written to few files; ``sizes`` are the loads' bytes.
 
-    Range partitioning on (load, file, line) keeps tasks balanced even when a
-    single load or file holds most rows, which hash partitioning by load would
-    not.  It is applied to the raw lines, so the boundary sampling does not
-    parse them.
+    A load that is too large for one task is dealt to as many as it needs.
     """
-    per_task = 2_000_000
-    n = max(spark.sparkContext.defaultParallelism, (rows + per_task - 1) // per_task, 1)
-    return df.repartitionByRange(n, LOAD_ID, "file_id", "line_no")
+    tasks = {load: -(-size // TASK_BYTES) or 1 for load, size in sizes.items()}
+    piece = F.pmod(F.xxhash64("file_id", "line_no"), F.element_at(int_map(tasks), F.col(LOAD_ID).cast("int")))
+    return lines.repartition(max(lines.sparkSession.sparkContext.defaultParallelism, sum(sizes.values()) // TASK_BYTES), LOAD_ID, piece)
 
 
 def _db_and_name(target: str) -> tuple[str, str]:
@@ -278,7 +250,7 @@ class TargetJob:
         )
 
     def ledger(self) -> DataFrame:
-        """Files whose rows are committed: the offsets log joined to the commit log."""
+        """Files whose rows are committed: the files that were read, joined to the commit log."""
         t = self.table()
         commits = t.commits().select("batch_id", F.col("run_id").alias("commit_run_id"), F.col("committed_at").alias("loaded_at"), "load_id")
         return self.state.reads().join(commits, "batch_id")
@@ -288,113 +260,18 @@ class TargetJob:
         return (int(r.m) + 1) if r and r.m is not None else 0
 
 
-class StreamIngest(TargetJob):
-    """A checkpointed stream over a landing folder with an evolving, stored schema."""
-
-    def __init__(self, spark, spec, landing, workspace, merge_schema: bool | None = None, state_dir: str | None = None, schema_dir: str | None = None):
-        super().__init__(spark, spec, landing, workspace, state_dir, schema_dir)
-        explicit = merge_schema if merge_schema is not None else spec.merge_schema
-        self.merge = explicit if explicit is not None else merge_schema_default(spark)
-        self.policy = DriftPolicy(spec.mode, self.merge, spec.infer_column_types)
-
-    def run(self, runs: list[Run], crash_at: int | None = None) -> list[RunOutcome]:
-        """Execute ``runs`` in order; with ``crash_at`` (a run id) end abruptly after that run writes rows."""
-        spark, spec = self.spark, self.spec
-        self.state.guard(spec.source_dir, spec.target)
-        table = self.ensure_table([])
-        commits = table.commits().select("load_id", "run_id").collect()
-        committed = {r.load_id for r in commits}
-        versions = self.state.schemas()
-        if versions and not table.columns:
-            # The table is new, or a crash came between storing its first schema and applying it.
-            table.widen(versions[0].columns)
-        # Batches committed before any object gave the table columns are written once it has some.
-        waiting = sorted(committed) if all(not versions or r.run_id < versions[0].run_id for r in commits) else []
-        reads = self.state.reads()
-        read_batches = {r.batch_id for r in reads.select("batch_id").distinct().collect()}
-        pending_ids = sorted(read_batches - committed)
-        st = PolicyState(versions=list(versions), table_columns=table.columns)
-
-        files = self.landing.folder_files(spec.source_dir)
-        assigned = assign_runs(files, runs, reads.select("path"))
-        per_run = {int(r[RUN_IDX]): int(r.n) for r in assigned.groupBy(RUN_IDX).agg(F.count(F.lit(1)).alias("n")).collect()}
-        next_id = self._batch_ids()
-        batch_of_run = {idx: next_id + i for i, idx in enumerate(sorted(per_run))}
-        if batch_of_run:
-            mapping = int_map(batch_of_run)
-            assigned = assigned.withColumn("batch_id", F.element_at(mapping, F.col(RUN_IDX)).cast("int"))
-        else:
-            assigned = assigned.withColumn("batch_id", F.lit(None).cast("int"))
-        batch_files = assigned.select("file_id", "path", "batch_id")
-        if pending_ids or waiting:
-            again = reads.where(F.col("batch_id").isin(pending_ids + waiting))
-            batch_files = batch_files.unionByName(again.select("file_id", "path", "batch_id"))
-
-        lines = self.landing.lines_of(batch_files, ["path", "batch_id"])
-        parsed = parse_lines(lines, spec.file_format)
-        # Once a schema is stored, the rescue mode asks for no keys, of which there may be very many.
-        per_batch = batch_row_counts if spec.mode == RESCUE and versions else batch_key_stats
-        stats = collect_batch_stats(per_batch(parsed, spec.file_format, "batch_id"), "batch_id")
-        new_batches = {}
-        for idx, bid in batch_of_run.items():
-            b = stats.get(bid, BatchStats(bid, idx))
-            b.run_idx, b.files = idx, per_run[idx]
-            new_batches[idx] = b
-        pending = [stats.get(b, BatchStats(b, -1)) for b in pending_ids]
-
-        if crash_at is not None:
-            cut = next(i for i, r in enumerate(runs) if r.run_id == crash_at)
-            runs = runs[: cut + 1]
-            new_batches = {k: v for k, v in new_batches.items() if k <= cut}
-        outcomes = self.policy.play(runs, new_batches, pending, st)
-
-        run_of_idx = {i: r.run_id for i, r in enumerate(runs)}
-        read_ids = [b for o in outcomes for b in o.read]
-        if read_ids:
-            run_map = int_map(run_of_idx)
-            self.state.append(
-                "reads",
-                assigned.where(F.col("batch_id").isin(read_ids)).select(
-                    "batch_id",
-                    F.element_at(run_map, F.col(RUN_IDX)).cast("bigint").alias("run_id"),
-                    "file_id", "path", "name", "size", "modification_time", F.col("landed_at").cast("timestamp_ntz"),
-                ),
-            )
-        if len(st.versions) > len(versions):
-            self.state.append_rows(
-                "schemas",
-                [(v.version, v.run_id, json.dumps([list(c) for c in v.columns])) for v in st.versions[len(versions):]],
-                SCHEMAS_SCHEMA,
-            )
-        commit_ids = [b for o in outcomes for b in o.committed]
-        if st.table_columns != table.columns:
-            last = next((o.started_at for o in reversed(outcomes) if o.committed), None)
-            table.widen(st.table_columns, _ts(last) if last else None)
-        if commit_ids and st.table_columns:
-            written = waiting + commit_ids
-            rows = sum(stats[b].nonblank for b in written if b in stats)
-            data = lines.where(F.col("batch_id").isin(written)).withColumn(LOAD_ID, F.col("batch_id"))
-            data = parse_lines(_range_layout(data, rows, spark), spec.file_format)
-            table.write_loads(typed_rows(data, spec.file_format, st.table_columns))
-        crashed = set()
-        if crash_at is not None and outcomes and outcomes[-1].run_id == crash_at:
-            crashed = set(outcomes[-1].committed)
-        table.commit(
-            [
-                (b, b, o.run_id, stats[b].nonblank if b in stats else 0, _ts(o.started_at))
-                for o in outcomes
-                for b in o.committed
-                if b not in crashed
-            ]
-        )
-        log_runs(self.state, [o for o in outcomes if not (crashed and o.run_id == crash_at)])
-        if crashed:
-            raise SimulatedCrash(f"run {crash_at} ended after writing its rows and before committing them")
-        return outcomes
+class CopyInto(TargetJob):
+    """Batch loads into a declared table, each landed path at most once (COPY INTO semantics).
 
+    With ``replace_rewritten``, a path that lands again is loaded again: its new
+    version's rows take the place of the old ones.  The table then also keeps the
+    ``file_id`` of the version that each row came from.
+    """
 
-class CopyInto(TargetJob):
-    """Batch loads into a declared table, each landed path at most once (COPY INTO semantics)."""
+    def __init__(self, spark, spec, landing, workspace, state_dir: str | None = None, replace_rewritten: bool = False, before_commit: BeforeCommit | None = None):
+        super().__init__(spark, spec, landing, workspace, state_dir)
+        self.replace_rewritten = replace_rewritten
+        self.before_commit = before_commit
 
     def create(self) -> Table:
         """Create the empty declared table; fails, changing nothing, if it exists."""
@@ -402,6 +279,8 @@ class CopyInto(TargetJob):
 
         schema = StructType.fromDDL(self.spec.declared_schema)
         cols = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+        if self.replace_rewritten:
+            cols.append(("file_id", "bigint"))
         return Table.create(
             self.spark,
             self.table_location,
@@ -413,9 +292,9 @@ class CopyInto(TargetJob):
             table_id=self.spec.target_uuid,
         )
 
-    def _source_rows(self, parsed: DataFrame, table: Table) -> DataFrame:
+    def _source_rows(self, parsed: DataFrame, table: Table, kept: list[str]) -> DataFrame:
         """Rows as the select list sees them: every field as text, then the select list, then the table's columns."""
-        names, select_list = sorted(table.column_names), list(self.spec.select_list or ["*"])
+        names, select_list = sorted(set(table.column_names) - set(kept)), list(self.spec.select_list or ["*"])
         # Each pass adds a name or raises, so this ends.
         while True:
             try:
@@ -428,23 +307,15 @@ class CopyInto(TargetJob):
                 if e.getCondition() != "UNRESOLVED_COLUMN.WITH_SUGGESTION" or not missing or missing in names:
                     raise
                 names.append(missing)
-        rows = parsed.where(row_filter("json")).select(*J.text_columns(F.col("_obj"), names), LOAD_ID)
+        rows = parsed.where(row_filter("json")).select(*J.text_columns(F.col("_obj"), names), *kept)
         star = [F.col(f"`{n}`") for n in names] if select_list == ["*"] else [F.expr(e) for e in select_list]
-        selected = rows.select(*star, LOAD_ID)
+        selected = rows.select(*star, *kept)
         keep = [c for c in selected.columns if c in set(table.column_names)]
-        return selected.select(*[F.col(f"`{c}`") for c in keep], LOAD_ID)
+        return selected.select(*[F.col(f"`{c}`") for c in keep if c not in kept], *kept)
 
-    def run(self, runs: list[Run], crash_at: int | None = None) -> list[RunOutcome]:
-        """Execute ``runs`` in order.
-
-        They load together.  If a value will not cast, their halves load one
-        after the other, until the run that holds it fails alone.
-        """
-        table = self._open()
-        if crash_at is not None:
-            cut = next(i for i, r in enumerate(runs) if r.run_id == crash_at)
-            runs = runs[: cut + 1]
-        return self._run_halves(table, runs, crash_at)
+    def run(self, runs: list[Run]) -> list[RunOutcome]:
+        """Execute ``runs`` in order; one whose files hold a value that will not cast loads nothing, and its files wait."""
+        return self._run(self._open(), runs, self.landing.folder_files(self.spec.source_dir))
 
     def load_path(self, path: str, run: Run) -> RunOutcome:
         """Load the file at ``path``, or all files below it if it ends with ``/``, except those loaded before.
@@ -452,92 +323,105 @@ class CopyInto(TargetJob):
         A file counts as loaded whatever path named it.
         """
         named = F.col("path").startswith(path) if path.endswith("/") else F.col("path") == path
-        return self._run_together(self._open(), [run], None, self.landing.files.where(named))[0]
+        return self._run(self._open(), [run], self.landing.files.where(named))[0]
+
+    def read(self) -> DataFrame:
+        """The table's rows, without those of versions that a later one has replaced."""
+        table = self.table()
+        if not self.replace_rewritten:
+            return table.read()
+        loaded = self.ledger().groupBy("path").agg(F.max_by("file_id", "load_id").alias("file_id")).select("file_id")
+        return table.read().join(loaded, "file_id", "left_semi").select(*table.column_names)
 
     def _open(self) -> Table:
         table = self.table() if Table.exists(self.spark, self.table_location) else self.create()
         self.state.guard(self.spec.source_dir, self.spec.target)
         return table
 
-    def _run_halves(self, table: Table, runs: list[Run], crash_at: int | None) -> list[RunOutcome]:
-        try:
-            return self._run_together(table, runs, crash_at, self.landing.folder_files(self.spec.source_dir))
-        except _DataError:
-            half = len(runs) // 2
-            return self._run_halves(table, runs[:half], crash_at) + self._run_halves(table, runs[half:], crash_at)
-
-    def _run_together(self, table: Table, runs: list[Run], crash_at: int | None, files: DataFrame) -> list[RunOutcome]:
-        """Plan and load ``runs`` over ``files`` as one job; a single run that hits a bad value fails alone."""
-        spark = self.spark
-        ledger = self.ledger().select("path")
-        assigned = assign_runs(files, runs, ledger)
-        per_run = {int(r[RUN_IDX]): int(r.n) for r in assigned.groupBy(RUN_IDX).agg(F.count(F.lit(1)).alias("n")).collect()}
-        next_batch = self._batch_ids()
-        next_load = table.next_load_id()
-        taking = sorted(per_run)
-        batch_of = {idx: next_batch + i for i, idx in enumerate(taking)}
-        load_of = {idx: next_load + i for i, idx in enumerate(taking)}
-        outcomes = [RunOutcome(r.run_id, r.started_at, IDLE) for r in runs]
-        if not taking:
-            log_runs(self.state, outcomes)
-            return outcomes
-        bmap = int_map(batch_of)
-        lmap = int_map(load_of)
-        rmap = int_map({i: r.run_id for i, r in enumerate(runs)})
-        assigned = assigned.withColumn("batch_id", F.element_at(bmap, F.col(RUN_IDX)).cast("int")).withColumn(
-            LOAD_ID, F.element_at(lmap, F.col(RUN_IDX)).cast("int")
-        )
-        lines = self.landing.lines_of(assigned, ["path", "batch_id", LOAD_ID])
-        stats = collect_batch_stats(batch_row_counts(lines, "json", "batch_id"), "batch_id")
-        rows = sum(b.nonblank for b in stats.values())
-        for idx in taking:
-            o = outcomes[idx]
-            o.read = [batch_of[idx]]
-            o.files = per_run[idx]
-        reads = assigned.select(
-            "batch_id", F.element_at(rmap, F.col(RUN_IDX)).cast("bigint").alias("run_id"),
-            "file_id", "path", "name", "size", "modification_time", F.col("landed_at").cast("timestamp_ntz"),
-        )
+    def _run(self, table: Table, runs: list[Run], files: DataFrame) -> list[RunOutcome]:
+        """Load all runs together; if a value will not cast, find out which runs fail, and load the others together."""
         try:
+            return self._load(table, runs, files, list(range(len(runs))))
+        except _DataError as e:
+            if len(runs) == 1:
+                outcomes = [RunOutcome(runs[0].run_id, runs[0].started_at, FAILED, message=str(e))]
+                log_runs(self.state, outcomes)
+                return outcomes
+            if self._plain_casts():
+                return self._load(table, runs, files, self._sound_runs(table, runs, files))
+        # What an expression makes of a value only shows when it runs.
+        half = len(runs) // 2
+        return self._run(table, runs[:half], files) + self._run(table, runs[half:], files)
+
+    def _plain_casts(self) -> bool:
+        return all(PLAIN_CAST.fullmatch(e) or PLAIN_FIELD.fullmatch(e) or e == "*" for e in self.spec.select_list or ["*"])
+
+    def _sound_runs(self, table: Table, runs: list[Run], files: DataFrame) -> list[int]:
+        """The positions of the runs whose files all cast, found in one pass over the lines.
+
+        A version with a bad value fails every run in which it is current and its
+        path is still to be taken.  So of each run's bad versions, the one whose
+        path was seen last decides, and at most one row for each run comes back.
+        """
+        waiting = files if self.replace_rewritten else files.join(self.ledger().select("path").distinct(), "path", "left_anti")
+        current = current_versions(waiting, runs)
+        casts = [m for m in map(PLAIN_CAST.fullmatch, self.spec.select_list or []) if m]
+        parsed = parse_lines(self.landing.lines_of(current, []).repartition("file_id", "line_no"), "json")
+        names = sorted({m["field"].strip("`") for m in casts})
+        texts = parsed.select("file_id", *J.text_columns(F.col("_obj"), names))
+        bad = F.lit(False)
+        for m in casts:
+            bad = bad | F.expr(f"{m['field']} IS NOT NULL AND try_cast({m['field']} AS {m['type']}) IS NULL")
+        spoilt = current.join(texts.where(bad).select("file_id").distinct(), "file_id", "left_semi")
+        run = F.explode(F.sequence("_from", F.col("_until") - 1)).alias("run")
+        seen = {r.run: r.seen for r in spoilt.select(run, "_seen").groupBy("run").agg(F.max("_seen").alias("seen")).collect()}
+        sound, last = [], -1
+        for i in range(len(runs)):
+            if i not in seen or (not self.replace_rewritten and seen[i] <= last):
+                sound.append(i)
+                last = i
+        return sound
+
+    def _load(self, table: Table, runs: list[Run], files: DataFrame, running: list[int]) -> list[RunOutcome]:
+        """Plan and load the runs at the positions ``running`` as one job; the others fail."""
+        if self.replace_rewritten:
+            assigned = assign_every_version(files, runs, running).join(self.ledger().select("file_id"), "file_id", "left_anti")
+        else:
+            assigned = assign_runs(files, runs, self.ledger().select("path"), running)
+        taking = {int(r[RUN_IDX]): r for r in assigned.groupBy(RUN_IDX).agg(F.count("*").alias("n"), F.sum("size").alias("size")).collect()}
+        outcomes = [RunOutcome(r.run_id, r.started_at, IDLE if i in set(running) else FAILED) for i, r in enumerate(runs)]
+        for o in outcomes:
+            o.message = "a value in the run's files will not cast" if o.status == FAILED else None
+        if taking:
+            next_batch, next_load = self._batch_ids(), table.next_load_id()
+            batch_of = {idx: next_batch + i for i, idx in enumerate(sorted(taking))}
+            load_of = {idx: next_load + i for i, idx in enumerate(sorted(taking))}
+            number = lambda pairs, kind: F.element_at(int_map(pairs), F.col(RUN_IDX)).cast(kind)
+            assigned = assigned.withColumn("batch_id", number(batch_of, "int")).withColumn(LOAD_ID, number(load_of, "int"))
             table.reserve(list(load_of.values()))
-            laid_out = parse_lines(_range_layout(lines, rows, spark), "json")
-            table.write_loads(self._source_rows(laid_out, table))
-        except Exception as e:
-            if not _is_data_error(e):
-                raise
-            if len(runs) > 1:
-                raise _DataError(str(e)) from e
-            self.state.append("reads", reads)
-            o = outcomes[taking[0]]
-            o.status, o.message = FAILED, _message(str(e))
-            log_runs(self.state, outcomes)
-            return outcomes
-        self.state.append("reads", reads)
-        for idx in taking:
-            o = outcomes[idx]
-            o.status = OK
-            o.committed = [batch_of[idx]]
-            o.rows = stats[batch_of[idx]].nonblank if batch_of[idx] in stats else 0
-        crashed = {batch_of[i] for i, r in enumerate(runs) if r.run_id == crash_at and i in batch_of}
-        table.commit(
-            [
-                (load_of[idx], batch_of[idx], runs[idx].run_id, outcomes[idx].rows, _ts(runs[idx].started_at))
-                for idx in taking
-                if batch_of[idx] not in crashed
-            ]
-        )
-        log_runs(self.state, [o for o in outcomes if not (crashed and o.run_id == crash_at)])
-        if crashed:
-            raise SimulatedCrash(f"run {crash_at} ended after writing its rows and before recording its files")
+            lines = dealt_by_load(self.landing.lines_of(assigned, [LOAD_ID]), {load_of[i]: int(r["size"] or 0) for i, r in taking.items()})
+            kept = [LOAD_ID, "file_id"] if self.replace_rewritten else [LOAD_ID]
+            try:
+                table.write_loads(self._source_rows(parse_lines(lines, "json"), table, kept))
+            except Exception as e:
+                if not _is_data_error(e):
+                    raise
+                raise _DataError(str(e).strip()) from e
+            run_id = number({i: r.run_id for i, r in enumerate(runs)}, "bigint").alias("run_id")
+            self.state.append("reads", assigned.select("batch_id", run_id, "file_id", "path", "name", "size", "modification_time", F.col("landed_at").cast("timestamp_ntz")))
+            rows = table.row_counts(list(load_of.values()))
+            if self.before_commit:
+                self.before_commit(list(load_of.values()))
+            for idx, r in taking.items():
+                o = outcomes[idx]
+                o.status, o.read, o.committed, o.files, o.rows = OK, [batch_of[idx]], [batch_of[idx]], r["n"], rows.get(load_of[idx], 0)
+            table.commit([(load_of[i], batch_of[i], runs[i].run_id, outcomes[i].rows, _ts(runs[i].started_at)) for i in sorted(taking)])
+        log_runs(self.state, outcomes)
         return outcomes
 
 
 class _DataError(RuntimeError):
-    """A value in the loaded files did not cast; the runs are retried one at a time."""
-
-
-def _message(text: str) -> str:
-    return text.strip()
+    """A value in the loaded files did not cast."""
 
 
 def log_runs(state: LoadState, outcomes: list[RunOutcome]) -> None:

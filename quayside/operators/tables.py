@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.session import small_frame
+
 LOAD_ID = "_load_id"
 
 COMMITS_SCHEMA = "load_id INT, batch_id INT, run_id BIGINT, rows BIGINT, committed_at TIMESTAMP_NTZ"
@@ -57,7 +59,7 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: str) -> DataFr
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return small_frame(spark, [], schema)
 
 
 def _ddl(columns: list[tuple[str, str]]) -> str:
@@ -161,7 +163,7 @@ class Table:
 
     def _write_meta(self) -> None:
         (
-            self.spark.createDataFrame([(self.meta.to_json(),)], "value string")
+            small_frame(self.spark, [(self.meta.to_json(),)], "value string")
             .coalesce(1)
             .write.mode("append")
             .text(self.meta_dir)
@@ -192,12 +194,12 @@ class Table:
     def commits(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.commits_dir, COMMITS_SCHEMA)
 
-    def committed_loads(self) -> list[int]:
-        return sorted({r.load_id for r in self.commits().select("load_id").distinct().collect()})
+    def is_committed(self, load: int) -> bool:
+        return not self.commits().where(F.col("load_id") == load).isEmpty()
 
     def reserve(self, loads: list[int]) -> None:
         """Record load ids before rows are written under them, so that no later load meets rows that a crash left."""
-        rows = self.spark.createDataFrame([(i,) for i in loads], RESERVED_SCHEMA)
+        rows = small_frame(self.spark, [(i,) for i in loads], RESERVED_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(f"{self.location}/_reserved")
 
     def next_load_id(self) -> int:
@@ -206,18 +208,19 @@ class Table:
         last = reserved.union(self.commits().select("load_id")).agg(F.max("load_id")).first()[0]
         return 0 if last is None else last + 1
 
-    def write_loads(self, df: DataFrame) -> None:
+    def write_loads(self, df: DataFrame, columns: list[tuple[str, str]] | None = None) -> None:
         """Write rows carrying ``_load_id``; each load id present replaces that load's partition.
 
         Data columns are matched by name; table columns missing from ``df``
-        are written as null, and a column the table lacks is refused.
+        are written as null, and a column the table lacks is refused.  With
+        ``columns``, those are written instead: they show once the table has them.
         """
-        extra = [c for c in df.columns if c != LOAD_ID and c not in set(self.column_names)]
+        columns = self.columns if columns is None else columns
+        extra = [c for c in df.columns if c != LOAD_ID and c not in {n for n, _ in columns}]
         if extra:
             raise SchemaMismatchError(f"table {self.meta.name} has no columns {sorted(extra)}; enable schema merging to add them")
-        cols = [
-            (F.col(f"`{n}`") if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in self.meta.columns
-        ]
+        # Parquet cannot hold rows without any column.
+        cols = [(F.col(f"`{n}`") if n in df.columns else F.lit(None)).cast(t).alias(n) for n, t in columns] or [F.lit(None).cast("boolean").alias("_no_columns")]
         out = df.select(*cols, F.col(LOAD_ID).cast("int").alias(LOAD_ID))
         writer = out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_ID)
         codec = self.meta.properties.get("compression")
@@ -225,11 +228,16 @@ class Table:
             writer = writer.option("compression", codec)
         writer.parquet(self.location)
 
+    def row_counts(self, loads: list[int]) -> dict[int, int]:
+        """Rows written for each load, committed or not; no column is read for it."""
+        written = self._scan().where(F.col(LOAD_ID).isin(loads)).groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("rows"))
+        return {r[LOAD_ID]: r["rows"] for r in written.collect()}
+
     def commit(self, rows: list[tuple[int, int, int | None, int, dt.datetime]]) -> None:
         """Record loads as committed: (load_id, batch_id, run_id, rows, committed_at)."""
         if not rows:
             return
-        self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_dir)
+        small_frame(self.spark, rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_dir)
 
     # -- reading -----------------------------------------------------------
     def _scan(self) -> DataFrame:
@@ -237,26 +245,30 @@ class Table:
         try:
             return self.spark.read.schema(schema).option("basePath", self.location).parquet(self.location)
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+            return small_frame(self.spark, [], schema)
 
     def scan_load(self, load_id: int) -> DataFrame:
         """Rows written for one load, committed or not."""
         return self._scan().where(F.col(LOAD_ID) == load_id)
 
+    def _committed(self, df: DataFrame) -> DataFrame:
+        """The rows of committed loads.
+
+        The join with the commit log prunes the partitions that are read, so
+        uncommitted ones are not opened.  Spark only does so if the log is
+        filtered, which the condition is for.
+        """
+        log = self.commits().where(F.col("load_id") >= 0).select(F.col("load_id").alias(LOAD_ID))
+        return df.join(log, LOAD_ID, "left_semi")
+
     def read(self, with_load_id: bool = False) -> DataFrame:
         """Rows of committed loads, in table column order."""
-        loads = self.committed_loads()
-        df = self._scan()
-        df = df.where(F.col(LOAD_ID).isin(loads)) if loads else df.where(F.lit(False))
         names = [f"`{n}`" for n in self.column_names]
-        return df.select(*names, LOAD_ID) if with_load_id else df.select(*names)
+        return self._committed(self._scan()).select(*names, *([LOAD_ID] if with_load_id else []))
 
     def data_files(self) -> DataFrame:
         """Data files of committed loads: path and length, without reading contents."""
-        loads = self.committed_loads()
         schema = "path STRING, length BIGINT, modificationTime TIMESTAMP"
-        if not loads:
-            return self.spark.createDataFrame([], schema)
         try:
             files = (
                 self.spark.read.format("binaryFile")
@@ -265,8 +277,10 @@ class Table:
                 .load(self.location)
             )
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return files.where(F.col(LOAD_ID).isin(loads)).select("path", "length", "modificationTime")
+            return small_frame(self.spark, [], schema)
+        if LOAD_ID not in files.columns:
+            return small_frame(self.spark, [], schema)
+        return self._committed(files.select("path", "length", "modificationTime", LOAD_ID)).drop(LOAD_ID)
 
     def last_modified(self) -> dt.datetime:
         c = self.commits().agg(F.max("committed_at").alias("m")).first()
@@ -289,7 +303,7 @@ class Table:
             int(stats.b),
             dict(self.meta.properties),
         )
-        return self.spark.createDataFrame([row], DETAIL_SCHEMA)
+        return small_frame(self.spark, [row], DETAIL_SCHEMA)
 
     def register(self, name: str) -> None:
         """Expose the committed rows in Spark's catalog as a temporary view."""

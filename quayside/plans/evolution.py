@@ -1,15 +1,15 @@
-"""Schema inference and the drift policies, decided from per-batch key statistics.
+"""Schema inference and the drift policies, decided from counts of the JSON types under each key.
 
-The data pass (``operators.ingest``) reduces each batch to one small record
-per top-level key: how many values it had, how many were JSON nulls, 64-bit
-integers, numbers and booleans.  Those records are bounded by batches times
-distinct keys, not by rows, so the run-by-run policy — which batch fixes the
-columns, which one stops a run, which one halts a target — is decided here on
-the driver, and the heavy work is then done in one distributed write.
+A pass over the lines (``operators.ingest.key_counts``) reduces each load to one
+row for each of its top-level keys: how many values it had, and how many of them
+were JSON nulls, 64-bit integers, numbers and booleans.  The rules below are
+DataFrame operations on these rows, so keys that are ids, of which there may be
+as many as lines, never gather anywhere.  Only the columns that a load adds reach
+the driver, which has to know them anyway.
 
 Inference rules (shared by every stream):
 
-* candidates are a batch's top-level keys of valid JSON objects, compared
+* candidates are a load's top-level keys of valid JSON objects, compared
   case-sensitively, except keys starting with ``_`` and keys with an
   upper-case letter whose lower-case form is another key or an existing
   column;
@@ -24,7 +24,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from quayside.config import ADD_NEW_COLUMNS, FAIL_ON_NEW_COLUMNS, NONE, RESCUE, Run
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quayside.config import FAIL_ON_NEW_COLUMNS, NONE, RESCUE
 from quayside.functions.json_lines import BIGINT, BOOLEAN, DOUBLE, RESCUE_COLUMN, STRING
 
 OK = "ok"
@@ -32,79 +35,14 @@ STOPPED = "stopped"
 FAILED = "failed"
 IDLE = "idle"
 
-
-@dataclass
-class KeyStat:
-    present: int = 0
-    nonnull: int = 0
-    bigint: int = 0
-    number: int = 0
-    boolean: int = 0
-
-    def add(self, o: KeyStat) -> None:
-        self.present += o.present
-        self.nonnull += o.nonnull
-        self.bigint += o.bigint
-        self.number += o.number
-        self.boolean += o.boolean
-
-    def inferred(self, infer_types: bool = True) -> str:
-        if not infer_types or self.nonnull == 0:
-            return STRING
-        if self.bigint == self.nonnull:
-            return BIGINT
-        if self.number == self.nonnull:
-            return DOUBLE
-        if self.boolean == self.nonnull:
-            return BOOLEAN
-        return STRING
-
-    def misfits(self, dtype: str) -> int:
-        """Non-null values that do not fit a column of ``dtype``."""
-        fit = {BIGINT: self.bigint, DOUBLE: self.number, BOOLEAN: self.boolean}.get(dtype, self.nonnull)
-        return self.nonnull - fit
-
-
-@dataclass
-class BatchStats:
-    batch_id: int
-    run_idx: int
-    files: int = 0
-    nonblank: int = 0
-    objects: int = 0
-    keys: dict[str, KeyStat] = field(default_factory=dict)
-
-    @property
-    def has_object(self) -> bool:
-        return self.objects > 0
-
-
-def candidates(keys: list[str], columns: list[str]) -> list[str]:
-    """Keys that may become columns under the naming rules."""
-    present = set(keys)
-    cols = set(columns)
-    out = []
-    for k in keys:
-        if k.startswith("_"):
-            continue
-        low = k.lower()
-        if low != k and (low in present or low in cols):
-            continue
-        out.append(k)
-    return sorted(set(out))
-
-
-def infer_columns(stats: dict[str, KeyStat], existing: list[str], infer_types: bool = True) -> list[tuple[str, str]]:
-    """Columns the keys of ``stats`` add to ``existing``, sorted by name and typed."""
-    new = [k for k in candidates(list(stats), existing) if k not in set(existing)]
-    return [(k, stats[k].inferred(infer_types)) for k in sorted(new)]
+Columns = list[tuple[str, str]]
 
 
 @dataclass
 class SchemaVersion:
     version: int
     run_id: int | None
-    columns: list[tuple[str, str]]
+    columns: Columns
 
 
 @dataclass
@@ -119,24 +57,57 @@ class RunOutcome:
     message: str | None = None
 
 
-class SchemaDrift(RuntimeError):
-    """A batch brought columns or values the target's policy does not accept."""
-
-
 @dataclass
-class PolicyState:
-    """What a stream target carries from run to run (all stored in its checkpoint)."""
+class Stop:
+    """Why a load is not written; with ``columns``, the wider schema that a restart goes on with."""
 
-    versions: list[SchemaVersion] = field(default_factory=list)
-    table_columns: list[tuple[str, str]] = field(default_factory=list)
+    load: int
+    message: str
+    columns: Columns | None = None
 
     @property
-    def columns(self) -> list[tuple[str, str]] | None:
-        return self.versions[-1].columns if self.versions else None
+    def status(self) -> str:
+        return STOPPED if self.columns else FAILED
+
+
+def _inferred(infer_types: bool) -> Column:
+    if not infer_types:
+        return F.lit(STRING)
+    every = lambda kind: (F.col("nonnull") > 0) & (F.col(kind) == F.col("nonnull"))
+    return F.when(every("bigint"), BIGINT).when(every("number"), DOUBLE).when(every("boolean"), BOOLEAN).otherwise(STRING)
+
+
+def _in(value: Column, names: list[str]) -> Column:
+    return value.isin(*names) if names else F.lit(False)
+
+
+def new_columns(keys: DataFrame, group: str, existing: list[str], infer_types: bool = True) -> DataFrame:
+    """The columns that each group's keys add to ``existing``: ``group, name, type``."""
+    low = F.lower("_key")
+    spelled_low = F.max((F.col("_key") == low).cast("int")).over(Window.partitionBy(group, low)) == 1
+    named = keys.where(F.col("_key").isNotNull() & ~F.col("_key").startswith("_"))
+    named = named.withColumn("_taken", (F.col("_key") != low) & (spelled_low | _in(low, existing)))
+    return named.where(~F.col("_taken") & ~_in(F.col("_key"), existing)).select(group, F.col("_key").alias("name"), _inferred(infer_types).alias("type"))
+
+
+def misfits(keys: DataFrame, group: str, columns: Columns) -> DataFrame:
+    """The keys of each group without a column, or with values that do not fit theirs: ``group, name, known``."""
+    known = _in(F.col("_key"), [n for n, _ in columns])
+    unfit = F.lit(False)
+    for kind, dtype in (("bigint", BIGINT), ("number", DOUBLE), ("boolean", BOOLEAN)):
+        unfit = unfit | (_in(F.col("_key"), [n for n, t in columns if t == dtype]) & (F.col(kind) < F.col("nonnull")))
+    return keys.where(F.col("_key").isNotNull() & (~known | unfit)).select(group, F.col("_key").alias("name"), known.alias("known"))
+
+
+def _first(found: DataFrame, group: str) -> tuple[int, list] | None:
+    """The first group that ``found`` has rows of, with these rows sorted by name."""
+    rows = F.sort_array(F.collect_list(F.struct(*[c for c in found.columns if c != group]))).alias("rows")
+    first = found.groupBy(group).agg(rows).orderBy(group).limit(1).collect()
+    return (first[0][group], first[0]["rows"]) if first else None
 
 
 class DriftPolicy:
-    """Applies one evolution mode, batch by batch, to a stream target's runs."""
+    """One schema evolution mode: which columns a stream starts with, and which loads it does not accept."""
 
     def __init__(self, mode: str, merge: bool, infer_types: bool = True):
         self.mode = mode
@@ -144,76 +115,38 @@ class DriftPolicy:
         self.infer_types = infer_types
 
     @property
-    def rescue_column(self) -> bool:
-        return self.mode != NONE
-
-    def _first_columns(self, b: BatchStats) -> list[tuple[str, str]]:
-        cols = infer_columns(b.keys, [], self.infer_types)
-        return cols + ([(RESCUE_COLUMN, STRING)] if self.rescue_column else [])
-
-    def decide(self, b: BatchStats, st: PolicyState, run: Run, replay: bool) -> tuple[str, str | None]:
-        """Return (status, message) for reading batch ``b`` in ``run``; updates ``st``."""
-        if st.columns is None:
-            if not b.has_object:
-                return OK, None
-            st.versions.append(SchemaVersion(0, run.run_id, self._first_columns(b)))
-            st.table_columns = list(st.columns)
-            return OK, None
-        names = [n for n, _ in st.columns]
-        new = infer_columns(b.keys, names, self.infer_types)
-        if self.mode == ADD_NEW_COLUMNS:
-            if new:
-                cols = list(st.columns) + new
-                st.versions.append(SchemaVersion(len(st.versions), run.run_id, cols))
-                added = ", ".join(f"{n} {t}" for n, t in new)
-                return STOPPED, f"[NEW_COLUMNS_STORED] new columns {added}; schema stored, restart the stream"
-            missing = [n for n, _ in st.columns if n not in {c for c, _ in st.table_columns}]
-            if missing:
-                if not self.merge:
-                    return FAILED, f"[SINK_SCHEMA_MISMATCH] the table has no columns {sorted(missing)} and the sink does not merge schemas"
-                st.table_columns = list(st.columns)
-            return OK, None
+    def rescue_column(self) -> Columns:
+        return [] if self.mode == NONE else [(RESCUE_COLUMN, STRING)]
+
+    def first_columns(self, keys: DataFrame, group: str) -> tuple[int, Columns] | None:
+        """The first load that holds a JSON object, and the columns that it gives the table."""
+        load = keys.where("objects > 0").agg(F.min(group)).first()[0]
+        if load is None:
+            return None
+        found = _first(new_columns(keys.where(F.col(group) == load), group, [], self.infer_types), group)
+        return load, [(r["name"], r["type"]) for r in (found[1] if found else [])] + self.rescue_column
+
+    def first_stop(self, keys: DataFrame | None, group: str, loads: list[int], columns: Columns, table_columns: Columns) -> Stop | None:
+        """The first of ``loads`` that a stream with ``columns`` does not accept.
+
+        ``keys`` may be None in the mode ``rescue``, which accepts every key.
+        """
+        missing = sorted({n for n, _ in columns} - {n for n, _ in table_columns}) if table_columns else []
+        if missing and not self.merge:
+            return Stop(loads[0], f"[SINK_SCHEMA_MISMATCH] the table has no columns {missing} and the sink does not merge schemas")
         if self.mode == RESCUE:
-            return OK, None
-        if self.mode == FAIL_ON_NEW_COLUMNS:
-            if new:
-                return FAILED, f"[NEW_COLUMNS_REFUSED] new columns {[n for n, _ in new]} with failOnNewColumns"
-            return OK, None
+            return None
         if self.mode == NONE:
-            types = dict(st.columns)
-            unknown = sorted(k for k in b.keys if k not in types)
-            mistyped = sorted(k for k, s in b.keys.items() if k in types and s.misfits(types[k]) > 0)
-            if unknown or mistyped:
-                return FAILED, f"[SCHEMA_CHANGED] unknown keys {unknown}, mistyped keys {mistyped} with schema evolution mode none"
-            return OK, None
-        raise ValueError(self.mode)
-
-    def play(self, runs: list[Run], new_batches: dict[int, BatchStats], pending: list[BatchStats], st: PolicyState) -> list[RunOutcome]:
-        """Walk the runs in order; ``new_batches`` maps a run index to the batch it first reads.
-
-        ``pending`` are the batches read but not committed so far, oldest first.
-        Each run replays them all before it reads anything new.
-        """
-        outcomes = []
-        pend = list(pending)
-        for idx, run in enumerate(runs):
-            out = RunOutcome(run.run_id, run.started_at)
-            queue, pend = [(b, True) for b in pend], []
-            if idx in new_batches:
-                queue.append((new_batches[idx], False))
-            for at, (b, replay) in enumerate(queue):
-                if not replay:
-                    out.read.append(b.batch_id)
-                    out.files += b.files
-                status, msg = self.decide(b, st, run, replay)
-                if status == OK:
-                    out.committed.append(b.batch_id)
-                    out.rows += b.nonblank
-                    out.status = OK
-                else:
-                    out.status = status
-                    out.message = msg
-                    pend = [b] + [later for later, again in queue[at + 1 :] if again]
-                    break
-            outcomes.append(out)
-        return outcomes
+            found = _first(misfits(keys, group, columns), group)
+            if found is None:
+                return None
+            unknown, mistyped = ([r["name"] for r in found[1] if r["known"] == known] for known in (False, True))
+            return Stop(found[0], f"[SCHEMA_CHANGED] unknown keys {unknown}, mistyped keys {mistyped} with schema evolution mode none")
+        found = _first(new_columns(keys, group, [n for n, _ in columns], self.infer_types), group)
+        if found is None:
+            return None
+        added = [(r["name"], r["type"]) for r in found[1]]
+        if self.mode == FAIL_ON_NEW_COLUMNS:
+            return Stop(found[0], f"[NEW_COLUMNS_REFUSED] new columns {[n for n, _ in added]} with failOnNewColumns")
+        text = ", ".join(f"{n} {t}" for n, t in added)
+        return Stop(found[0], f"[NEW_COLUMNS_STORED] new columns {text}; schema stored, restart the stream", columns + added)

@@ -14,6 +14,7 @@ import datetime as dt
 import threading
 from dataclasses import replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,12 @@ from quayside.jobs import Workspace
 from quayside.operators import ingest_reports as IR
 from quayside.operators import landing_reports as LR
 from quayside.operators import parsing as P
-from quayside.operators.ingest import CheckpointMismatchError, CopyInto, StreamIngest
+from quayside.operators.ingest import CheckpointMismatchError, CopyInto
 from quayside.operators.promotion import promote_rescued
 from quayside.operators.tables import LOAD_ID, Table
 from quayside.session import MERGE_SCHEMA_DEFAULT_CONF, new_workspace
 from quayside.sources.landing import LandingZone
+from quayside.streaming.autoload import ScheduledStream
 from quayside.streaming.newest import current_rows, keep_newest
 
 BATCH_FOLDER = "/landing/retail/orders_batch/"
@@ -124,12 +126,32 @@ def repeated_order_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+class CrashDrill(RuntimeError):
+    """Ends a run after its rows are written and before they are committed."""
+
+
+def _crash(loads: list[int]) -> None:
+    raise CrashDrill(f"[CRASH_DRILL] loads {loads} end before they are committed")
+
+
+def _run_with_crashes(ws: Workspace, target: str, crashing: range) -> None:
+    """Run the schedule of ``target``; the runs at the positions ``crashing`` end abruptly, and the next ones recover."""
+    runs, start = ws.runs(target), 0
+    for at in crashing:
+        ws.job(target).run(runs[start:at])
+        try:
+            ws.job(target, before_commit=_crash).run(runs[at : at + 1])
+        except (CrashDrill, StreamingQueryException) as e:
+            if "[CRASH_DRILL]" not in str(e):
+                raise
+        start = at + 1
+    ws.job(target).run(runs[start:])
+
+
 def copy_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch table after a schedule in which some runs crash between writing rows and recording files."""
     ws = Workspace.from_tables(spark, data_dir, label="copy-crash")
-    runs = ws.runs("retail.orders_copy")
-    crashes = {runs[i].run_id for i in range(7, len(runs), 19)}
-    ws.run_target("retail.orders_copy", crash_runs=crashes)
+    _run_with_crashes(ws, "retail.orders_copy", range(7, len(ws.runs("retail.orders_copy")), 19))
     return ws.read("retail.orders_copy")
 
 
@@ -140,13 +162,25 @@ def copy_retry_after_cast_failure(spark: SparkSession, data_dir: str) -> DataFra
     """
     ws = Workspace.from_tables(spark, data_dir, label="partner")
     spec = replace(ws.spec("retail.orders_copy"), target="retail.orders_partner", source_dir=PARTNER_FOLDER)
-    landing = LandingZone(spark.read.parquet(f"{data_dir}/partner_files.parquet"), spark.read.parquet(f"{data_dir}/partner_lines.parquet"))
-    job = CopyInto(spark, spec, landing, ws.root)
+    job = CopyInto(spark, spec, _partner_landing(spark, data_dir), ws.root)
     job.run(ws.runs("retail.orders_copy"))
     commits = job.table().commits().select(F.col("load_id").alias(LOAD_ID), "run_id")
     return job.table().read(with_load_id=True).join(commits, LOAD_ID).drop(LOAD_ID)
 
 
+def copy_replace_rewritten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A partner's files, where a path that lands again with new content replaces its old rows."""
+    ws = Workspace.from_tables(spark, data_dir, label="replaced")
+    spec = replace(ws.spec("retail.orders_copy"), target="retail.orders_partner_latest", source_dir=PARTNER_FOLDER)
+    job = CopyInto(spark, spec, _partner_landing(spark, data_dir), ws.root, replace_rewritten=True)
+    job.run(ws.runs("retail.orders_copy"))
+    return job.read()
+
+
+def _partner_landing(spark: SparkSession, data_dir: str) -> LandingZone:
+    return LandingZone(spark.read.parquet(f"{data_dir}/partner_files.parquet"), spark.read.parquet(f"{data_dir}/partner_lines.parquet"))
+
+
 def copy_from_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch folder loaded by naming one file, the same file again, each month's folder and the whole folder."""
     ws = Workspace.from_tables(spark, data_dir, label="by-path")
@@ -309,7 +343,7 @@ def checkpoint_guard(spark: SparkSession, data_dir: str) -> DataFrame:
         for b in streams:
             if a.target == b.target:
                 continue
-            job = StreamIngest(spark, b, ws.landing, ws.root, state_dir=ws.job(a).state.root)
+            job = ScheduledStream(spark, b, ws.landing, ws.root, state_dir=ws.job(a).checkpoint)
             try:
                 job.run(ws.runs(b.target))
                 refused[(a.target, b.target)] = False
@@ -362,9 +396,7 @@ def stream_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The widening stream after a schedule in which some runs crash between writing and committing a batch."""
     ws = Workspace.from_tables(spark, data_dir, label="resume")
-    runs = ws.runs("retail.orders_evolving")
-    crashes = {runs[i].run_id for i in range(11, len(runs), 37)}
-    ws.run_target("retail.orders_evolving", crash_runs=crashes)
+    _run_with_crashes(ws, "retail.orders_evolving", range(11, len(ws.runs("retail.orders_evolving")), 57))
     return _stream_text(ws, "retail.orders_evolving")
 
 
@@ -388,7 +420,7 @@ def stream_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.from_tables(spark, data_dir, label="backfill")
     base = ws.spec("retail.orders_evolving")
     spec = TargetSpec(**{**base.__dict__, "target": "retail.orders_backfill", "merge_schema": True})
-    job = StreamIngest(spark, spec, ws.landing, ws.root)
+    job = ScheduledStream(spark, spec, ws.landing, ws.root)
     job.run([Run(0, _after_last_landing(ws.landing.folder_files(JSON_FOLDER)))])
     return as_text(job.table().read(), ORDER_TEXT_COLUMNS)
 
@@ -406,8 +438,8 @@ def rebuild_with_stored_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.from_tables(spark, data_dir, label="stored-schema")
     spec, runs = ws.spec("retail.orders_rescued"), ws.runs("retail.orders_rescued")
     schema_dir = f"{ws.root}/schemas/{spec.target}"
-    StreamIngest(spark, spec, ws.landing, ws.root, schema_dir=schema_dir).run(runs)
-    rebuilt = StreamIngest(spark, spec, ws.landing, new_workspace(spark, "rebuilt"), schema_dir=schema_dir)
+    ScheduledStream(spark, spec, ws.landing, ws.root, schema_dir=schema_dir).run(runs)
+    rebuilt = ScheduledStream(spark, spec, ws.landing, new_workspace(spark, "rebuilt"), schema_dir=schema_dir)
     next_id = max((r.run_id for r in runs), default=0) + 1
     rebuilt.run([Run(next_id, _after_last_landing(ws.landing.folder_files(JSON_FOLDER)))])
     return as_text(rebuilt.table().read(), ORDER_TEXT_COLUMNS)
@@ -420,6 +452,15 @@ def promote_rescued_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(wide.read(), ORDER_TEXT_COLUMNS)
 
 
+def stream_interval_polling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The widening stream kept running with a fixed polling interval, restarted only when new columns stop it."""
+    ws = Workspace.from_tables(spark, data_dir, label="polling")
+    spec = replace(ws.spec("retail.orders_evolving"), target="retail.orders_polled")
+    job = ScheduledStream(spark, spec, ws.landing, ws.root)
+    job.poll([Run(0, _after_last_landing(ws.landing.folder_files(JSON_FOLDER)))], "1 second")
+    return as_text(job.table().read(), ORDER_TEXT_COLUMNS)
+
+
 def orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's newest record, from a stream of order lines that repeats orders with later statuses."""
     # A stream source takes a folder or a pattern, so this also reads a table that is one file.

@@ -11,7 +11,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MERGE_SCHEMA_DEFAULT_CONF = "quayside.schema.autoMerge.enabled"
 
@@ -44,3 +47,10 @@ def new_workspace(spark: SparkSession, label: str = "ingest") -> str:
 def merge_schema_default(spark: SparkSession) -> bool:
     """Session-wide default for sinks that do not say whether they merge new columns."""
     return str(spark.conf.get(MERGE_SCHEMA_DEFAULT_CONF, "false")).lower() == "true"
+
+
+def small_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows from the driver, which no Python worker has to start for."""
+    types = to_arrow_schema(StructType.fromDDL(schema))
+    columns = list(zip(*rows)) or [()] * len(types)
+    return spark.createDataFrame(pa.table([pa.array(c, f.type) for c, f in zip(columns, types)], schema=types), schema)

@@ -22,6 +22,7 @@ FILE_COLUMNS = ["file_id", "path", "name", "source_dir", "file_format", "size",
 class LandingZone:
     files: DataFrame
     lines: DataFrame
+    folder: str | None = None
 
     @staticmethod
     def from_tables(spark: SparkSession, folder: str) -> LandingZone:
@@ -29,6 +30,7 @@ class LandingZone:
         return LandingZone(
             spark.read.parquet(f"{folder}/landing_files.parquet"),
             spark.read.parquet(f"{folder}/landing_lines.parquet"),
+            folder,
         )
 
     @staticmethod
@@ -62,6 +64,12 @@ class LandingZone:
         )
         return LandingZone(files, lines)
 
+    def arrivals(self, source_dir: str) -> DataFrame:
+        """The files of a landing folder as a stream."""
+        # A stream source takes a folder or a pattern, so this also reads a table that is one file.
+        arriving = self.files.sparkSession.readStream.schema(self.files.schema).option("maxFileAge", "36500d")
+        return arriving.parquet(f"{self.folder}/{{landing_files}}.parquet").where(F.col("source_dir") == F.lit(source_dir))
+
     def folder_files(self, source_dir: str) -> DataFrame:
         return self.files.where(F.col("source_dir") == F.lit(source_dir))
 

@@ -1,67 +1,65 @@
-"""The drift policies, run on small per-batch statistics."""
+"""The drift policies, run on counts of the values under each key."""
 
-import datetime as dt
+import pytest
 
-from quayside.config import ADD_NEW_COLUMNS, FAIL_ON_NEW_COLUMNS, NONE, RESCUE, Run
-from quayside.plans.evolution import FAILED, OK, STOPPED, BatchStats, DriftPolicy, KeyStat, PolicyState, candidates
+from quayside.config import ADD_NEW_COLUMNS, FAIL_ON_NEW_COLUMNS, NONE, RESCUE
+from quayside.plans.evolution import FAILED, STOPPED, DriftPolicy, new_columns
 
+KEYS = "load INT, _key STRING, rows BIGINT, objects BIGINT, present BIGINT, nonnull BIGINT, bigint BIGINT, number BIGINT, boolean BIGINT"
 
-def _batch(bid, idx, **keys):
-    b = BatchStats(bid, idx, files=1, nonblank=4, objects=4)
-    for k, kind in keys.items():
-        n = 4
-        b.keys[k] = KeyStat(n, n, n if kind == "int" else 0, n if kind in ("int", "num") else 0, 0)
-    return b
 
+def _keys(spark, *loads):
+    """Counts of four objects in each load, whose keys are given with their types."""
+    rows = []
+    for load, keys in enumerate(loads):
+        for at, (key, kind) in enumerate(keys.items()):
+            n = 0 if kind == "null" else 4
+            rows.append((load, key, 4 * (at == 0), 4 * (at == 0), 4, n, n * (kind == "int"), n * (kind in ("int", "num")), n * (kind == "bool")))
+    return spark.createDataFrame(rows, KEYS)
 
-RUNS = [Run(i + 1, dt.datetime(2026, 1, 1) + dt.timedelta(days=i)) for i in range(5)]
 
+def _names(spark, keys, existing):
+    return [r["name"] for r in new_columns(_keys(spark, dict.fromkeys(keys, "int")), "load", existing).orderBy("name").collect()]
 
-def test_candidates_follow_naming_rules():
-    keys = ["order_id", "Customer_ID", "customer_id", "_file_path", "Channel"]
-    assert candidates(keys, []) == ["Channel", "customer_id", "order_id"]
-    assert candidates(["Channel"], ["channel"]) == []
 
+def test_new_columns_follow_naming_rules(spark):
+    assert _names(spark, ["order_id", "Customer_ID", "customer_id", "_file_path", "Channel"], []) == ["Channel", "customer_id", "order_id"]
+    assert _names(spark, ["Channel", "b"], ["channel", "b"]) == []
 
-def test_add_new_columns_stops_then_widens_on_rerun():
-    p = DriftPolicy(ADD_NEW_COLUMNS, merge=True)
-    st = PolicyState()
-    batches = {0: _batch(0, 0, order_id="int", status="str"), 1: _batch(1, 1, order_id="int", status="str", amount="int")}
-    out = p.play(RUNS[:3], batches, [], st)
-    assert [o.status for o in out] == [OK, STOPPED, OK]
-    assert out[2].committed == [1]
-    assert [c for c, _ in st.columns] == ["order_id", "status", "_rescued_data", "amount"]
-    assert st.table_columns == st.columns
 
+def test_types_of_new_columns(spark):
+    kinds = {"i": "int", "n": "num", "b": "bool", "s": "str", "e": "null"}
+    types = lambda infer: {r["name"]: r["type"] for r in new_columns(_keys(spark, kinds), "load", [], infer).collect()}
+    assert types(True) == {"i": "BIGINT", "n": "DOUBLE", "b": "BOOLEAN", "s": "STRING", "e": "STRING"}
+    assert types(False) == dict.fromkeys(kinds, "STRING")
 
-def test_sink_without_merge_halts_for_good():
-    p = DriftPolicy(ADD_NEW_COLUMNS, merge=False)
-    st = PolicyState()
-    batches = {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="int", b="int"), 2: _batch(2, 2, a="int")}
-    out = p.play(RUNS[:4], batches, [], st)
-    assert [o.status for o in out] == [OK, STOPPED, FAILED, FAILED]
-    assert len(st.versions) == 2 and [c for c, _ in st.table_columns] == ["a", "_rescued_data"]
 
+def test_keys_that_are_ids_stay_off_the_driver(spark):
+    counts = [f"{c} BIGINT" for c in ("rows", "objects", "present", "nonnull", "bigint", "number", "boolean")]
+    ids = spark.range(100_000).selectExpr("0 AS load", "concat('_id', id) AS _key", *[f"1L AS {c.split()[0]}" for c in counts])
+    keys = ids.union(_keys(spark, {"a": "int", "b": "int"}))
+    stop = DriftPolicy(ADD_NEW_COLUMNS, merge=True).first_stop(keys, "load", [0], [("a", "BIGINT")], [("a", "BIGINT")])
+    assert stop.columns == [("a", "BIGINT"), ("b", "BIGINT")]
 
-def test_fail_on_new_columns_stores_nothing_and_keeps_failing():
-    p = DriftPolicy(FAIL_ON_NEW_COLUMNS, merge=True)
-    st = PolicyState()
-    batches = {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="int", b="int")}
-    out = p.play(RUNS[:3], batches, [], st)
-    assert [o.status for o in out] == [OK, FAILED, FAILED]
-    assert len(st.versions) == 1
 
+def test_new_columns_stop_the_first_load_that_has_them(spark):
+    policy = DriftPolicy(ADD_NEW_COLUMNS, merge=True)
+    keys = _keys(spark, {"a": "int", "s": "str"}, {"s": "str"}, {"a": "int", "z": "num", "m": "int"}, {"q": "int"})
+    load, columns = policy.first_columns(keys, "load")
+    assert load == 0 and columns == [("a", "BIGINT"), ("s", "STRING"), ("_rescued_data", "STRING")]
+    stop = policy.first_stop(keys, "load", [0, 1, 2, 3], columns, columns)
+    assert (stop.load, stop.status, stop.columns) == (2, STOPPED, columns + [("m", "BIGINT"), ("z", "DOUBLE")])
+    wider = stop.columns
+    assert policy.first_stop(keys.where("load = 2"), "load", [2], wider, columns) is None
+    refused = DriftPolicy(ADD_NEW_COLUMNS, merge=False).first_stop(keys.where("load = 2"), "load", [2], wider, columns)
+    assert (refused.load, refused.status) == (2, FAILED) and "'m', 'z'" in refused.message
 
-def test_rescue_never_changes_the_schema():
-    p = DriftPolicy(RESCUE, merge=True)
-    st = PolicyState()
-    out = p.play(RUNS[:2], {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="str", b="int")}, [], st)
-    assert [o.status for o in out] == [OK, OK] and len(st.versions) == 1
 
-
-def test_none_fails_on_mistyped_value():
-    p = DriftPolicy(NONE, merge=True)
-    st = PolicyState()
-    out = p.play(RUNS[:2], {0: _batch(0, 0, a="int"), 1: _batch(1, 1, a="str")}, [], st)
-    assert [o.status for o in out] == [OK, FAILED]
-    assert st.columns == [("a", "BIGINT")]
+@pytest.mark.parametrize(("mode", "stops_at"), [(RESCUE, None), (FAIL_ON_NEW_COLUMNS, 2), (NONE, 1)])
+def test_other_modes_never_change_the_schema(spark, mode, stops_at):
+    keys = _keys(spark, {"a": "int"}, {"a": "str"}, {"a": "int", "b": "int"})
+    policy = DriftPolicy(mode, merge=True)
+    _, columns = policy.first_columns(keys, "load")
+    stop = policy.first_stop(keys, "load", [0, 1, 2], columns, columns)
+    assert (stop and stop.load) == stops_at
+    assert stop is None or (stop.status, stop.columns) == (FAILED, None)

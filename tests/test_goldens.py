@@ -1,6 +1,6 @@
 """The four-file order story: batch loads, streams in every evolution mode, crashes and reruns.
 
-The files are made up for the test, after the shape of the landing folders:
+The files are small versions of those in the landing folders:
 file 3 adds ``order_amount``, file 4 has one mistyped (streams) or malformed
 (batch) ``customer_id``.
 """
@@ -9,12 +9,14 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quayside.config import Run, TargetSpec
-from quayside.operators.ingest import CheckpointMismatchError, CopyInto, SimulatedCrash, StreamIngest
+from quayside.operators.ingest import CheckpointMismatchError, CopyInto
 from quayside.operators.tables import Table, TableExistsError
 from quayside.session import MERGE_SCHEMA_DEFAULT_CONF, new_workspace
 from quayside.sources.landing import LandingZone
+from quayside.streaming.autoload import ScheduledStream
 
 DIR = "/landing/test/orders/"
 T0 = dt.datetime(2026, 1, 1)
@@ -51,7 +53,24 @@ def landing(spark, mistyped=True):
         lrows += [(fid, n + 1, x) for n, x in enumerate(lines)]
     f = spark.createDataFrame(frows, "file_id BIGINT, path STRING, name STRING, source_dir STRING, file_format STRING, size BIGINT, modification_time BIGINT, landed_at TIMESTAMP_NTZ")
     lines = spark.createDataFrame(lrows, "file_id BIGINT, line_no INT, value STRING")
-    return LandingZone(f, lines)
+    return stored(f, lines)
+
+
+def stored(files, lines):
+    """The frames as tables, which a stream can read."""
+    folder = new_workspace(files.sparkSession, "landing")
+    files.write.parquet(f"{folder}/landing_files.parquet")
+    lines.write.parquet(f"{folder}/landing_lines.parquet")
+    return LandingZone.from_tables(files.sparkSession, folder)
+
+
+class Crash(RuntimeError):
+    pass
+
+
+def crash(loads):
+    """Ends a run after it has written its rows."""
+    raise Crash("ended before the commit")
 
 
 def runs(n=4):
@@ -95,9 +114,11 @@ def test_batch_load_takes_each_file_once(spark):
 
 def test_batch_crash_between_rows_and_ledger_loses_and_doubles_nothing(spark):
     ws = new_workspace(spark, "test")
-    job = CopyInto(spark, spec("t.copy", "batch"), landing(spark, mistyped=False), ws)
-    with pytest.raises(SimulatedCrash):
-        job.run(runs()[:2], crash_at=2)
+    zone = landing(spark, mistyped=False)
+    job = CopyInto(spark, spec("t.copy", "batch"), zone, ws)
+    job.run(runs()[:1])
+    with pytest.raises(Crash):
+        CopyInto(spark, job.spec, zone, ws, before_commit=crash).run(runs()[1:2])
     assert job.table().read().count() == 4
     job.run(runs()[2:])
     assert job.table().read().count() == 16
@@ -116,7 +137,7 @@ def test_batch_cast_failure_loads_nothing(spark):
 
 def test_stream_add_new_columns_widens_after_a_stop(spark):
     ws = new_workspace(spark, "test")
-    job = StreamIngest(spark, spec("t.evolving"), landing(spark), ws)
+    job = ScheduledStream(spark, spec("t.evolving"), landing(spark), ws)
     out = job.run(runs(3))
     assert [o.status for o in out] == ["ok", "ok", "stopped"]
     out = job.run([Run(5, T0 + dt.timedelta(days=4, hours=2))])
@@ -132,7 +153,7 @@ def test_stream_add_new_columns_widens_after_a_stop(spark):
 
 def test_stream_rescue_keeps_schema_and_rescues(spark):
     ws = new_workspace(spark, "test")
-    job = StreamIngest(spark, spec("t.rescued", mode="rescue"), landing(spark), ws)
+    job = ScheduledStream(spark, spec("t.rescued", mode="rescue"), landing(spark), ws)
     job.run(runs())
     df = job.table().read()
     assert df.columns == ["customer_id", "order_date", "order_id", "order_status", "_rescued_data"]
@@ -143,14 +164,14 @@ def test_stream_rescue_keeps_schema_and_rescues(spark):
 
 def test_stream_without_merge_halts_and_session_default_merges(spark):
     ws = new_workspace(spark, "test")
-    job = StreamIngest(spark, spec("t.stream", merge=False), landing(spark), ws)
+    job = ScheduledStream(spark, spec("t.stream", merge=False), landing(spark), ws)
     out = job.run(runs())
     assert [o.status for o in out] == ["ok", "ok", "stopped", "failed"]
     assert job.table().read().count() == 8
     ws2 = new_workspace(spark, "test")
     spark.conf.set(MERGE_SCHEMA_DEFAULT_CONF, "true")
     try:
-        job2 = StreamIngest(spark, spec("t.stream", merge=False), landing(spark), ws2)
+        job2 = ScheduledStream(spark, spec("t.stream", merge=False), landing(spark), ws2)
         job2.run(runs())
         job2.run([Run(5, T0 + dt.timedelta(days=5))])
     finally:
@@ -160,9 +181,11 @@ def test_stream_without_merge_halts_and_session_default_merges(spark):
 
 def test_stream_crash_replays_the_same_batch(spark):
     ws = new_workspace(spark, "test")
-    job = StreamIngest(spark, spec("t.resume", mode="rescue"), landing(spark), ws)
-    with pytest.raises(SimulatedCrash):
-        job.run(runs()[:2], crash_at=2)
+    zone = landing(spark)
+    job = ScheduledStream(spark, spec("t.resume", mode="rescue"), zone, ws)
+    job.run(runs()[:1])
+    with pytest.raises(StreamingQueryException, match="ended before the commit"):
+        ScheduledStream(spark, job.spec, zone, ws, before_commit=crash).run(runs()[1:2])
     assert job.table().read().count() == 4
     job.run(runs()[2:])
     assert job.table().read().count() == 16
@@ -170,16 +193,16 @@ def test_stream_crash_replays_the_same_batch(spark):
 
 def test_checkpoint_belongs_to_one_table(spark):
     ws = new_workspace(spark, "test")
-    a = StreamIngest(spark, spec("t.a"), landing(spark), ws)
+    a = ScheduledStream(spark, spec("t.a"), landing(spark), ws)
     a.run(runs(1))
-    b = StreamIngest(spark, spec("t.b"), landing(spark), ws, state_dir=a.state.root)
+    b = ScheduledStream(spark, spec("t.b"), landing(spark), ws, state_dir=a.checkpoint)
     with pytest.raises(CheckpointMismatchError, match="t.a"):
         b.run(runs(1))
 
 
 def test_table_reopens_in_a_fresh_session(spark):
     ws = new_workspace(spark, "test")
-    job = StreamIngest(spark, spec("t.reopen", mode="rescue"), landing(spark), ws)
+    job = ScheduledStream(spark, spec("t.reopen", mode="rescue"), landing(spark), ws)
     job.run(runs())
     t = job.table()
     fresh = Table.open(spark.newSession(), t.location)
@@ -189,10 +212,13 @@ def test_table_reopens_in_a_fresh_session(spark):
 
 def test_crash_while_replaying_a_stopped_batch_loses_nothing(spark):
     ws = new_workspace(spark, "test")
-    job = StreamIngest(spark, spec("t.replayed"), landing(spark), ws)
-    # Run 3 stops on the new column; run 4 replays its batch, reads file 4 and crashes.
-    with pytest.raises(SimulatedCrash):
-        job.run(runs(4), crash_at=4)
+    zone = landing(spark)
+    job = ScheduledStream(spark, spec("t.replayed"), zone, ws)
+    # Run 3 stops on the new column; run 4 replays its load, takes file 4 and crashes.
+    assert [o.status for o in job.run(runs(3))] == ["ok", "ok", "stopped"]
+    with pytest.raises(StreamingQueryException, match="ended before the commit"):
+        ScheduledStream(spark, job.spec, zone, ws, before_commit=crash).run(runs()[3:])
+    assert job.table().read().count() == 8
     job.run([Run(5, T0 + dt.timedelta(days=5))])
     assert job.table().read().count() == 16
 
@@ -200,8 +226,9 @@ def test_crash_while_replaying_a_stopped_batch_loses_nothing(spark):
 def test_rows_of_a_crashed_copy_stay_hidden_if_its_file_is_replaced(spark):
     ws = new_workspace(spark, "test")
     first = landing(spark, mistyped=False)
-    with pytest.raises(SimulatedCrash):
-        CopyInto(spark, spec("t.replaced", "batch"), first, ws).run(runs(2), crash_at=2)
+    CopyInto(spark, spec("t.replaced", "batch"), first, ws).run(runs(1))
+    with pytest.raises(Crash):
+        CopyInto(spark, spec("t.replaced", "batch"), first, ws, before_commit=crash).run(runs(2)[1:])
     # The path of file 2 lands again with a blank line only.
     columns = "file_id BIGINT, path STRING, name STRING, source_dir STRING, file_format STRING, size BIGINT, modification_time BIGINT, landed_at TIMESTAMP_NTZ"
     again = [(9, f"{DIR}file2.json", "file2.json", DIR, "json", 1, 0, T0 + dt.timedelta(days=2, hours=2))]
@@ -224,12 +251,54 @@ def test_first_batch_without_an_object_loads_alike_run_by_run(spark):
     base = landing(spark)
     # The first file holds no object, only a bare word and a blank line.
     odd = spark.createDataFrame([(1, 1, "guest"), (1, 2, "")], "file_id BIGINT, line_no INT, value STRING")
-    zone = LandingZone(base.files, base.lines.where("file_id <> 1").union(odd))
-    together = StreamIngest(spark, spec("t.together", mode="rescue"), zone, new_workspace(spark, "test"))
+    zone = stored(base.files, base.lines.where("file_id <> 1").union(odd))
+    together = ScheduledStream(spark, spec("t.together", mode="rescue"), zone, new_workspace(spark, "test"))
     together.run(runs(3))
-    apart = StreamIngest(spark, spec("t.apart", mode="rescue"), zone, new_workspace(spark, "test"))
+    apart = ScheduledStream(spark, spec("t.apart", mode="rescue"), zone, new_workspace(spark, "test"))
     for run in runs(3):
         apart.run([run])
     assert apart.table().columns == together.table().columns
     assert rows(apart.table().read()) == rows(together.table().read())
     assert apart.table().read().where("_rescued_data like '%guest%' and order_id is null").count() == 1
+
+
+def test_a_stream_without_evolution_keeps_rows_that_come_before_any_column(spark):
+    base = landing(spark)
+    odd = spark.createDataFrame([(1, 1, "guest"), (1, 2, "[]"), (1, 3, "")], "file_id BIGINT, line_no INT, value STRING")
+    zone = stored(base.files, base.lines.where("file_id <> 1").union(odd))
+    job = ScheduledStream(spark, spec("t.frozen", mode="none"), zone, new_workspace(spark, "test"))
+    job.run(runs(1))
+    assert job.table().column_names == [] and job.table().read().count() == 2
+    out = job.run(runs(4)[1:])
+    assert [o.status for o in out] == ["ok", "failed", "failed"]
+    assert job.table().read().count() == 6
+    assert job.table().read().where("order_id is null").count() == 2
+
+
+def test_rewritten_paths_replace_their_rows(spark):
+    columns = "file_id BIGINT, path STRING, name STRING, source_dir STRING, file_format STRING, size BIGINT, modification_time BIGINT, landed_at TIMESTAMP_NTZ"
+    # Made-up versions of two paths: 1 is replaced by 3, which holds a bad value, and then by 4; 2 is emptied by 5.
+    contents = {1: (1, "a", ["1", "2"]), 2: (1, "b", ["3"]), 3: (2, "a", ["4", '"x"']), 4: (3, "a", ["5", "5", "6"]), 5: (4, "b", [])}
+    files = [(i, f"{DIR}{name}.json", f"{name}.json", DIR, "json", 9, 0, T0 + dt.timedelta(days=day)) for i, (day, name, _) in contents.items()]
+    lines = [(i, n, f'{{"order_id": {v}}}') for i, (_, _, values) in contents.items() for n, v in enumerate(values)]
+    zone = LandingZone(spark.createDataFrame(files, columns), spark.createDataFrame(lines, "file_id BIGINT, line_no INT, value STRING"))
+    ws, kind = new_workspace(spark, "test"), spec("t.latest", "batch")
+    job = CopyInto(spark, kind, zone, ws, replace_rewritten=True)
+    found = lambda: sorted((r.order_id, r.file_id) for r in job.read().collect())
+    assert [o.status for o in job.run(runs(2))] == ["ok", "failed"]
+    assert found() == [(1, 1), (2, 1), (3, 2)]
+    with pytest.raises(Crash):
+        CopyInto(spark, kind, zone, ws, replace_rewritten=True, before_commit=crash).run(runs()[2:3])
+    assert found() == [(1, 1), (2, 1), (3, 2)]
+    assert [o.status for o in job.run(runs()[2:])] == ["ok", "ok"]
+    assert found() == [(5, 4), (5, 4), (6, 4)]
+    together = CopyInto(spark, kind, zone, new_workspace(spark, "test"), replace_rewritten=True)
+    assert [o.status for o in together.run(runs())] == ["ok", "failed", "ok", "ok"]
+    assert sorted((r.order_id, r.file_id) for r in together.read().collect()) == found()
+
+
+def test_loads_that_are_not_committed_are_not_read(spark):
+    job = CopyInto(spark, spec("t.pruned", "batch"), landing(spark, mistyped=False), new_workspace(spark, "test"))
+    job.run(runs())
+    plan = job.table().read()._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan

@@ -101,7 +101,8 @@ def test_payload_keeps_input_order_and_escapes_reserved_keys(spark):
 def test_parse_runs_once_per_line(spark):
     df = spark.createDataFrame([(LINES[0],)], "value STRING")
     plan = J.with_parsed_lines(df).select(*J.typed_columns(F.col("_obj"), COLUMNS))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_json") == 1
+    # Once as values, and once more as texts, only for lines whose spelling the values forget.
+    assert plan.count("from_json") == 2 and plan.count(" AS _raw") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
