@@ -22,6 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.llm.graph import free_name
+
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 15
@@ -115,3 +117,16 @@ def _matches(documents: DataFrame, items: DataFrame, width: int, hint: Callable[
     pairs = windows.join(hint(prints), ["length", "block"]).where(near)
     similarity = weighted_similarity(shingles(F.col("words"), width), shingles(F.col("item"), width))
     return pairs.select("doc_id", "item_id", "position", similarity.alias("similarity")).where(F.col("similarity") >= SIMILARITY)
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that contain no item of the benchmark.
+
+    A row is judged by its own text, also where other rows share its id or have
+    no id either.  Rows that repeat id and text stay or go together; null and
+    empty texts stay.
+    """
+    row = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    leak = free_name(documents, "_leak")
+    leaks = contaminated(documents.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias(leak)).distinct()
+    return documents.join(leaks, row.eqNullSafe(F.col(leak)), "left_anti")

@@ -21,6 +21,14 @@ def cut_lineage(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column; names are compared without case, as Spark does."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Map every node of ``edges`` (``a, b``) to the smallest node of its component: ``node, root``.
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.llm.graph import connected_components, cut_lineage, local_components, whole_groups
+from quayside.llm.graph import connected_components, cut_lineage, free_name, local_components, whole_groups
 from quayside.llm.text_arrays import blocks, mixed, ragged, shingle_sets, words_of
 
 SHINGLE_WORDS = 5
@@ -233,9 +233,10 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, similarity:
     """
     groups = near_duplicates(spark, documents, similarity).where(F.col("component").isNotNull())
     first = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key")).alias("f"))
-    first = first.select(F.col("f.doc_id").alias("_id"), F.col("f.text_key").alias("_text"))
-    keyed = documents.withColumn("_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text"))
+    own_id, own_text, key = (free_name(documents, n) for n in ("_id", "_text", "_key"))
+    first = first.select(F.col("f.doc_id").alias(own_id), F.col("f.text_key").alias(own_text))
+    keyed = documents.withColumn(key, F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(own_id)) & (F.col(key) == F.col(own_text))
     wordy = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    chosen = keyed.where(wordy).join(first, same, "left_semi").dropDuplicates(["doc_id", "_key"])
-    return chosen.drop("_key").unionByName(documents.where(~wordy))
+    chosen = keyed.where(wordy).join(first, same, "left_semi").dropDuplicates(["doc_id", key])
+    return chosen.drop(key).unionByName(documents.where(~wordy))

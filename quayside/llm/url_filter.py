@@ -17,9 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.llm.graph import cut_lineage
+
 # Words of topics that a training corpus does without.
 UNWANTED = ("ads", "adult", "bet", "bets", "casino", "gambling", "pills", "poker", "porn", "spam", "viagra", "xxx")
-LONGEST_WORD = 16
+# A part of a host name has at most so many characters, so no word in it is longer.
+LONGEST_WORD = 63
+# Pages of one host are spread over so many parts when they look up its words.
+SALTS = 16
 BUCKETS = 1 << 16
 # Added to every word's count in both classes.
 SMOOTHING = 0.01
@@ -77,13 +82,16 @@ def segment_names(names: DataFrame, texts: DataFrame) -> DataFrame:
     """
     word = F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")
     counts = texts.select(word).where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").agg(F.count("*").alias("n"))
+    # Kept, so that the pages' texts are read once.
+    counts = cut_lineage(texts.sparkSession, counts)
     total = counts.agg(F.sum("n")).first()[0] or 1
     costs = counts.select("word", (F.lit(math.log(total + 1)) - F.log("n")).alias("cost"))
     # A topic word counts as a common word, also where no page has it.
     topics = F.transform(F.array(*map(F.lit, UNWANTED)), lambda w: F.struct(w.alias("word"), F.lit(5.0).alias("cost")))
 
-    places = F.sequence(F.lit(1), F.length("name"))
-    pieces = F.flatten(F.transform(places, lambda i: F.transform(F.sequence(F.lit(2), F.lit(LONGEST_WORD)), lambda n: F.substr("name", i, n))))
+    places = F.sequence(F.lit(1), F.greatest(F.length("name") - 1, F.lit(1)))
+    lengths = lambda i: F.sequence(F.lit(2), F.least(F.length("name") - i + 1, F.lit(LONGEST_WORD)))
+    pieces = F.flatten(F.transform(places, lambda i: F.transform(lengths(i), lambda n: F.substr("name", i, n))))
     names = names.where(F.length("name") > 0)
     held = names.select("name", F.explode(F.array_distinct(pieces)).alias("word")).join(costs, "word")
     held = held.groupBy("name").agg(F.collect_list(F.struct("word", "cost")).alias("held"))
@@ -107,9 +115,12 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFram
     none = F.array().cast("array<string>")
     # Numbers in a path tell nothing but their length.
     in_path = F.filter(F.split(F.regexp_replace(F.lower("path"), r"\p{N}", "0"), r"[^\p{L}0]+"), lambda w: w != "")
-    urls = pages.drop("text").join(named, "host", "left").withColumn("host_words", F.coalesce("host_words", none))
+    named = named.withColumn("salt", F.explode(F.array(*map(F.lit, range(SALTS)))))
+    salted = pages.drop("text").withColumn("salt", F.pmod(F.xxhash64("page_id", "path"), F.lit(SALTS)).cast("int"))
+    urls = salted.join(named, ["host", "salt"], "left").withColumn("host_words", F.coalesce("host_words", none))
     tokens = F.transform(F.concat("host_words", in_path), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
     urls = urls.withColumn("tokens", tokens).withColumn("unwanted", F.arrays_overlap("host_words", F.array(*map(F.lit, UNWANTED))).cast("int"))
+    urls = cut_lineage(pages.sparkSession, urls.drop("host_words", "salt"))
 
     # One row for each bucket at most.
     counts = urls.select("unwanted", F.explode("tokens").alias("token")).groupBy("token").agg(F.sum("unwanted").alias("bad"), F.count("*").alias("n")).toPandas()
