@@ -16,30 +16,29 @@ from quayside.session import shared_root
 
 
 def keep_civil(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the toxicity chain rejects."""
+    """Drop documents that the toxicity chain rejects; null and empty texts, and repeated rows, stay."""
     model = toxicity.fit_toxicity(docs, jobs.table(spark, data_dir, "labels"))
-    return docs.withColumn("_toxic", toxicity.toxicity(model)["toxic"]).where(F.col("_toxic") < toxicity.THRESHOLD).drop("_toxic")
+    return docs.where(toxicity.toxicity(model)["toxic"] < toxicity.THRESHOLD)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language is undetermined or unsure."""
+    """Drop documents whose language is undetermined or unsure, and so those whose text is null or has no letter."""
     model = language.fit_language(docs, docs)
-    return docs.withColumn("_language", language.predict_language(model)).where("_language.accepted").drop("_language")
+    return docs.where(language.predict_language(model)["accepted"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies, which are at least 80% alike."""
+    """Keep one document of every group of near copies, which are at least 80% alike; texts without words all stay."""
     return near_duplicates.drop_near_duplicates(spark, docs, similarity=80)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain an item of the benchmark."""
-    leaks = decontaminate.contaminated(docs, jobs.table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return decontaminate.drop_contaminated(docs, jobs.table(spark, data_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's token ids, ready for training."""
+    """Each document's token ids, ready for training; none for null and empty texts."""
     ids = docs.select("doc_id", "lang", "source", bpe.encode(jobs.tokenizer()).alias("ids"))
     return ids.withColumn("n_tokens", F.size("ids"))
 
