@@ -26,6 +26,7 @@ from quayside.operators import ingest_reports as IR
 from quayside.operators import landing_reports as LR
 from quayside.operators import parsing as P
 from quayside.operators.ingest import CheckpointMismatchError, CopyInto
+from quayside.operators.order_history import status_history
 from quayside.operators.promotion import promote_rescued
 from quayside.operators.tables import LOAD_ID, Table
 from quayside.session import MERGE_SCHEMA_DEFAULT_CONF, new_workspace
@@ -461,6 +462,11 @@ def stream_interval_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(job.table().read(), ORDER_TEXT_COLUMNS)
 
 
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status each order had from when until when, over all order folders."""
+    return status_history([_landing(spark, data_dir), _partner_landing(spark, data_dir)])
+
+
 def orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's newest record, from a stream of order lines that repeats orders with later statuses."""
     # A stream source takes a folder or a pattern, so this also reads a table that is one file.
