@@ -481,6 +481,21 @@ def orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(Table.open(spark, f"{root}/table")).select(*names, J.RESCUE_COLUMN, "file_id", "line_no")
 
 
+def sales_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, customers and amounts by day and channel, each order counted by its newest record only.
+
+    Amount and channel are in the records' rescue column.
+    """
+    parsed = J.with_parsed_lines(orders_current(spark, data_dir), J.RESCUE_COLUMN)
+    amount, channel = F.col("_obj")["order_amount"], F.col("_obj")["channel"]
+    day = F.when(F.col("order_date").rlike(r"^\d{4}-\d{2}-\d{2}"), F.substring("order_date", 1, 10).try_cast("date"))
+    text = F.when(J.value_kind(channel) == J.STRING, F.variant_get(channel, "$", "string"))
+    sales = parsed.select(day.alias("order_day"), text.alias("channel"), "customer_id", J.typed_value(amount, J.DOUBLE, F.lit(None)).alias("amount"))
+    return sales.groupBy("order_day", "channel").agg(
+        F.count("*").alias("orders"), F.countDistinct("customer_id").alias("customers"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")
+    )
+
+
 # -- landing and parsing -------------------------------------------------------------
 
 

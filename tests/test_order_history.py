@@ -1,6 +1,7 @@
-"""Status histories against a plain-Python reading of all order folders."""
+"""Status histories and daily sales against plain-Python readings."""
 
 import csv
+import datetime as dt
 import json
 from collections import defaultdict
 from itertools import groupby
@@ -53,3 +54,23 @@ def test_history_of_every_order(spark, data_root):
             expected.add((order, n + 1, spell[0][1], spell[0][0][0], ends, len(spell), spell[0][2]))
     rows = [tuple(r) for r in reports.order_status_history(spark, data_dir).collect()]
     assert len(rows) == len(expected) and set(rows) == expected
+
+
+def _day(text):
+    try:
+        return dt.date.fromisoformat((text or "")[:10])
+    except ValueError:
+        return None
+
+
+def test_sales_count_each_order_once(spark, data_root):
+    data_dir, sales = f"{data_root}/sf0.001", defaultdict(list)
+    for r in reports.orders_current(spark, data_dir).collect():
+        rest = json.loads(r["_rescued_data"] or "{}")
+        channel, amount = rest.get("channel"), rest.get("order_amount")
+        number = amount if isinstance(amount, (int, float)) and not isinstance(amount, bool) else 0
+        sales[_day(r.order_date), channel if isinstance(channel, str) else None].append((r.customer_id, number))
+    expected = {k: (len(v), len({c for c, _ in v} - {None}), float(sum(a for _, a in v))) for k, v in sales.items()}
+    got = {(r.order_day, r.channel): (r.orders, r.customers, r.amount) for r in reports.sales_by_day(spark, data_dir).collect()}
+    assert len(got) > 10 and got.keys() == expected.keys()
+    assert all(got[k][:2] == expected[k][:2] and abs(got[k][2] - expected[k][2]) < 1e-6 for k in got)
