@@ -4,6 +4,8 @@ A table is a folder on shared storage:
 
 * ``_load_id=<n>/`` partitions hold the rows of one load each (Parquet);
 * ``_commits/`` is a Parquet log of committed loads;
+* ``_revisions/``, once there are any, is a log of what compactions merged and
+  what restores took back;
 * ``_meta/`` holds one JSON line per metadata version: name, stable id,
   creation time, description, properties and the ordered column list.
 
@@ -14,6 +16,11 @@ rewrites other loads, and adding a column only appends a metadata version:
 older files read null in it.  The bookkeeping column ``_load_id`` is never
 shown to readers.
 
+``compact`` merges the rows of many small loads into one new partition, and
+``restore`` takes the table back to an earlier moment.  Each takes effect by
+appending one file to the revision log, and neither touches existing data
+files or commits, so a crash before that file is written changes nothing.
+
 Everything the table needs to be reopened is stored beside its data, so a
 fresh session can re-attach it from its location alone (``Table.open``), and
 ``register`` exposes it in Spark's catalog for SQL users.
@@ -24,6 +31,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -34,6 +42,9 @@ from pyspark.sql import types as T
 from quayside.session import small_frame
 
 LOAD_ID = "_load_id"
+# In merged partitions, which have negative ids: the load that each row came with.
+MERGED_LOAD = "_merged_load"
+MERGED_FILE_BYTES = 128_000_000
 
 COMMITS_SCHEMA = "load_id INT, batch_id INT, run_id BIGINT, rows BIGINT, committed_at TIMESTAMP_NTZ"
 
@@ -191,9 +202,23 @@ class Table:
         self._write_meta()
 
     # -- loads -------------------------------------------------------------
-    def commits(self) -> DataFrame:
+    def _commit_log(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.commits_dir, COMMITS_SCHEMA)
 
+    def _revisions(self) -> DataFrame | None:
+        """Which loads were merged into which partition, and, without a partition, which were taken back."""
+        try:
+            return self.spark.read.schema(REVISIONS_SCHEMA).parquet(f"{self.location}/_revisions")
+        except AnalysisException:
+            return None
+
+    def commits(self) -> DataFrame:
+        """The committed loads that no restore has taken back."""
+        revisions = self._revisions()
+        if revisions is None:
+            return self._commit_log()
+        return self._commit_log().join(revisions.where(F.col("merged_into").isNull()), "load_id", "left_anti")
+
     def is_committed(self, load: int) -> bool:
         return not self.commits().where(F.col("load_id") == load).isEmpty()
 
@@ -205,7 +230,7 @@ class Table:
     def next_load_id(self) -> int:
         """The first id that no load has used, committed or not."""
         reserved = read_parquet_or_empty(self.spark, f"{self.location}/_reserved", RESERVED_SCHEMA)
-        last = reserved.union(self.commits().select("load_id")).agg(F.max("load_id")).first()[0]
+        last = reserved.union(self._commit_log().select("load_id")).agg(F.max("load_id")).first()[0]
         return 0 if last is None else last + 1
 
     def write_loads(self, df: DataFrame, columns: list[tuple[str, str]] | None = None) -> None:
@@ -239,9 +264,70 @@ class Table:
             return
         small_frame(self.spark, rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_dir)
 
+    # -- upkeep ------------------------------------------------------------
+    def compact(self, before_commit: Callable[[list[int]], None] | None = None) -> None:
+        """Merge small data files, without changing any row, column, commit or ledger entry.
+
+        A table of at most 128 MB becomes one file.  In a larger one only the
+        partitions with files under 64 MB on average are merged, so that no row
+        is written again each time.  A table without columns stays as it is, as
+        its rows are not settled yet.  The merged files stay on disk for
+        ``restore``.  ``before_commit`` is called once the rows are written.
+        """
+        if not self.columns:
+            return
+        sizes = self._live_files().groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+        total = sizes.agg(F.sum("bytes")).first()[0] or 0
+        if total > MERGED_FILE_BYTES:
+            sizes = sizes.where(F.col("bytes") < F.col("files") * (MERGED_FILE_BYTES // 2))
+        small = sizes.agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes")).first()
+        merged_files = -(-(small.bytes or 0) // MERGED_FILE_BYTES)
+        if (small.files or 0) <= merged_files:
+            return
+        revisions = self._revisions()
+        last = revisions.agg(F.min("merged_into")).first()[0] if revisions is not None else None
+        merged = (last or 0) - 1
+        rows = self._scan([MERGED_LOAD]).join(sizes.select(LOAD_ID), LOAD_ID, "left_semi")
+        names = [F.col(f"`{n}`") for n in self.column_names]
+        rows = rows.select(*names, F.coalesce(MERGED_LOAD, LOAD_ID).alias(MERGED_LOAD), F.lit(merged).alias(LOAD_ID))
+        self.write_loads(rows.coalesce(merged_files), self.columns + [(MERGED_LOAD, "int")])
+        if before_commit:
+            before_commit([merged])
+        loads = self._places().join(sizes.select(LOAD_ID), LOAD_ID, "left_semi")
+        self._revise(loads.select("load_id", F.lit(merged).alias("merged_into")))
+
+    def restore(self, moment: dt.datetime) -> None:
+        """Take back every load committed at or after ``moment``; the rows of earlier ones stay as they were loaded.
+
+        A ledger that is joined to the commits goes back with them.  Columns
+        added since stay, and read null.  Spark's own checkpoint of a stream does
+        not go back, so a stream would not load the files again.
+        """
+        undone = self.commits().where(F.col("committed_at") >= F.lit(moment))
+        self._revise(undone.select("load_id", F.lit(None).cast("int").alias("merged_into")))
+
+    def _revise(self, rows: DataFrame) -> None:
+        rows.coalesce(1).write.mode("append").parquet(f"{self.location}/_revisions")
+
+    def _places(self) -> DataFrame:
+        """Each committed load and the partition that holds its rows now.
+
+        That is the newest one it was merged into, unless that also holds a load that was taken back.
+        """
+        # Spark only prunes partitions by this log if it is filtered, which the condition is for.
+        log = self.commits().where(F.col("load_id") >= 0).select("load_id")
+        revisions = self._revisions()
+        if revisions is None:
+            return log.withColumn(LOAD_ID, F.col("load_id"))
+        merges = revisions.where(F.col("merged_into").isNotNull())
+        spoilt = merges.join(revisions.where(F.col("merged_into").isNull()).select("load_id"), "load_id", "left_semi").select("merged_into")
+        newest = merges.join(spoilt, "merged_into", "left_anti").groupBy("load_id").agg(F.min("merged_into").alias("merged_into"))
+        return log.join(newest, "load_id", "left").select("load_id", F.coalesce("merged_into", "load_id").alias(LOAD_ID))
+
     # -- reading -----------------------------------------------------------
-    def _scan(self) -> DataFrame:
-        schema = T.StructType(list(self.schema().fields) + [T.StructField(LOAD_ID, T.IntegerType())])
+    def _scan(self, extra: Sequence[str] = ()) -> DataFrame:
+        """All rows in the table's folder, with their partition and the integer columns ``extra``."""
+        schema = T.StructType(list(self.schema().fields) + [T.StructField(c, T.IntegerType()) for c in (*extra, LOAD_ID)])
         try:
             return self.spark.read.schema(schema).option("basePath", self.location).parquet(self.location)
         except AnalysisException:
@@ -254,21 +340,25 @@ class Table:
     def _committed(self, df: DataFrame) -> DataFrame:
         """The rows of committed loads.
 
-        The join with the commit log prunes the partitions that are read, so
-        uncommitted ones are not opened.  Spark only does so if the log is
-        filtered, which the condition is for.
+        The join with the log prunes the partitions that are read, so
+        uncommitted ones are not opened.
         """
-        log = self.commits().where(F.col("load_id") >= 0).select(F.col("load_id").alias(LOAD_ID))
-        return df.join(log, LOAD_ID, "left_semi")
+        return df.join(self._places().select(LOAD_ID), LOAD_ID, "left_semi")
 
     def read(self, with_load_id: bool = False) -> DataFrame:
-        """Rows of committed loads, in table column order."""
+        """Rows of committed loads, in table column order; ``with_load_id`` adds the load that each row came with."""
         names = [f"`{n}`" for n in self.column_names]
+        if with_load_id and self._revisions() is not None:
+            load = F.coalesce(MERGED_LOAD, LOAD_ID).alias(LOAD_ID)
+            return self._committed(self._scan([MERGED_LOAD])).select(*names, load)
         return self._committed(self._scan()).select(*names, *([LOAD_ID] if with_load_id else []))
 
     def data_files(self) -> DataFrame:
         """Data files of committed loads: path and length, without reading contents."""
-        schema = "path STRING, length BIGINT, modificationTime TIMESTAMP"
+        return self._live_files().drop(LOAD_ID)
+
+    def _live_files(self) -> DataFrame:
+        schema = f"path STRING, length BIGINT, modificationTime TIMESTAMP, {LOAD_ID} INT"
         try:
             files = (
                 self.spark.read.format("binaryFile")
@@ -280,7 +370,7 @@ class Table:
             return small_frame(self.spark, [], schema)
         if LOAD_ID not in files.columns:
             return small_frame(self.spark, [], schema)
-        return self._committed(files.select("path", "length", "modificationTime", LOAD_ID)).drop(LOAD_ID)
+        return self._committed(files.select("path", "length", "modificationTime", LOAD_ID))
 
     def last_modified(self) -> dt.datetime:
         c = self.commits().agg(F.max("committed_at").alias("m")).first()
@@ -311,6 +401,7 @@ class Table:
 
 
 RESERVED_SCHEMA = "load_id INT"
+REVISIONS_SCHEMA = "load_id INT, merged_into INT"
 DETAIL_SCHEMA = (
     "format STRING, id STRING, name STRING, description STRING, location STRING, createdAt TIMESTAMP, "
     "lastModified TIMESTAMP, partitionColumns ARRAY<STRING>, numFiles BIGINT, sizeInBytes BIGINT, "

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
@@ -39,6 +40,11 @@ JSON_FOLDER = "/landing/retail/orders_json/"
 CSV_FOLDER = "/landing/retail/orders_csv/"
 PARTNER_FOLDER = "/landing/retail/orders_partner/"
 
+# The first moment whose batch loads are taken back in ``copy_restore_and_reload``.
+BAD_LOAD = dt.datetime(2026, 4, 5)
+RUNS_BETWEEN_COMPACTIONS = 30
+TARGETS_AT_ONCE = 4
+
 ORDER_TEXT_COLUMNS = [
     "order_id", "order_date", "customer_id", "order_status", "order_amount",
     "channel", "discount", "shipping", "note", J.RESCUE_COLUMN,
@@ -178,6 +184,44 @@ def copy_replace_rewritten(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def copy_restore_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch table taken back to before ``BAD_LOAD``, after which one more run loads the undone runs' files again.
+
+    ``reloaded`` tells which rows that run loaded.
+    """
+    ws = Workspace.from_tables(spark, data_dir, label="restored")
+    job, runs = ws.job("retail.orders_copy"), ws.runs("retail.orders_copy")
+    job.run(runs)
+    if Table.exists(spark, job.table_location):
+        job.table().restore(BAD_LOAD)
+    again = Run(max((r.run_id for r in runs), default=0) + 1, _after_last_landing(ws.landing.folder_files(BATCH_FOLDER)))
+    job.run([again])
+    loads = job.table().commits().select(F.col("load_id").alias(LOAD_ID), (F.col("run_id") == again.run_id).alias("reloaded"))
+    return job.table().read(with_load_id=True).join(loads, LOAD_ID).drop(LOAD_ID)
+
+
+def table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every target, with its small files merged after each 30 runs and after the last: its rows, and the files left."""
+    ws = Workspace.from_tables(spark, data_dir, label="compacted")
+
+    def fill(spec: TargetSpec) -> DataFrame:
+        runs = ws.runs(spec.target)
+        for start in range(0, len(runs), RUNS_BETWEEN_COMPACTIONS) or [0]:
+            ws.job(spec).run(runs[start : start + RUNS_BETWEEN_COMPACTIONS])
+            if Table.exists(spark, ws.job(spec).table_location):
+                ws.table(spec.target).compact()
+        table = ws.table(spec.target)
+        rows = table.read()
+        orders = F.countDistinct("order_id") if "order_id" in rows.columns else F.lit(0)
+        rescued = F.count(J.RESCUE_COLUMN) if J.RESCUE_COLUMN in rows.columns else F.lit(0)
+        counts = rows.agg(F.count(F.lit(1)).alias("row_count"), orders.cast("bigint").alias("orders"), rescued.cast("bigint").alias("rescued_rows"))
+        return counts.select(F.lit(spec.target).alias("target"), "*", F.lit(table.data_files().count()).cast("bigint").alias("data_files"))
+
+    # Targets share nothing, so they run side by side.
+    with ThreadPoolExecutor(TARGETS_AT_ONCE) as pool:
+        return IR._union(list(pool.map(fill, ws.targets)))
+
+
 def _partner_landing(spark: SparkSession, data_dir: str) -> LandingZone:
     return LandingZone(spark.read.parquet(f"{data_dir}/partner_files.parquet"), spark.read.parquet(f"{data_dir}/partner_lines.parquet"))
 
