@@ -18,6 +18,7 @@ from dataclasses import replace
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.config import Run, TargetSpec
 from quayside.functions import json_lines as J
@@ -33,6 +34,7 @@ from quayside.operators.tables import LOAD_ID, Table
 from quayside.session import MERGE_SCHEMA_DEFAULT_CONF, new_workspace
 from quayside.sources.landing import LandingZone
 from quayside.streaming.autoload import ScheduledStream
+from quayside.streaming.cleaned import REJECTED, pass_on
 from quayside.streaming.newest import current_rows, keep_newest
 
 BATCH_FOLDER = "/landing/retail/orders_batch/"
@@ -43,6 +45,7 @@ PARTNER_FOLDER = "/landing/retail/orders_partner/"
 # The first moment whose batch loads are taken back in ``copy_restore_and_reload``.
 BAD_LOAD = dt.datetime(2026, 4, 5)
 RUNS_BETWEEN_COMPACTIONS = 30
+RUNS_BETWEEN_CLEANING = 61
 TARGETS_AT_ONCE = 4
 
 ORDER_TEXT_COLUMNS = [
@@ -506,6 +509,22 @@ def stream_interval_polling(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(job.table().read(), ORDER_TEXT_COLUMNS)
 
 
+def orders_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The widening stream's rows under the declared order types, passed on while its runs go on.
+
+    ``rejected`` names the values that would not cast; those rows come from the quarantine table.
+    """
+    ws = Workspace.from_tables(spark, data_dir, label="silver")
+    bronze, runs = ws.job("retail.orders_evolving"), ws.runs("retail.orders_evolving")
+    types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(ws.spec("retail.orders_copy").declared_schema).fields}
+    accepted, quarantine = f"{ws.root}/silver/orders", f"{ws.root}/silver/orders_rejected"
+    for start in range(0, len(runs), RUNS_BETWEEN_CLEANING) or [0]:
+        bronze.run(runs[start : start + RUNS_BETWEEN_CLEANING])
+        pass_on(bronze.ensure_table([]), types, accepted, quarantine, f"{ws.root}/checkpoints/silver").awaitTermination()
+    good, rejected = Table.open(spark, accepted).read(), Table.open(spark, quarantine).read()
+    return good.withColumn(REJECTED, F.lit(None).cast("string")).unionByName(rejected.drop(J.RESCUE_COLUMN))
+
+
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which status each order had from when until when, over all order folders."""
     return status_history([_landing(spark, data_dir), _partner_landing(spark, data_dir)])
