@@ -1,5 +1,6 @@
 """A real Structured Streaming query over a folder: stop on a new column, widen on restart."""
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -7,8 +8,10 @@ import tempfile
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quayside import reports
 from quayside.operators.tables import Table
 from quayside.streaming.autoload import start_stream
+from test_goldens import T0, stored
 
 
 def _write(folder, name, records):
@@ -42,3 +45,18 @@ def test_stream_stops_on_new_column_then_widens(spark):
     r = df.where("order_id = 5").first()
     assert r.customer_id is None and r.order_amount == 7
     assert json.loads(r._rescued_data)["customer_id"] == "guest"
+
+
+def _landed(spark, folder, contents):
+    """One file of made-up lines for each day."""
+    files = [(i, f"{folder}{i}.json", f"{i}.json", folder, "json", sum(len(x) + 1 for x in lines), 0, T0 + dt.timedelta(days=i)) for i, lines in enumerate(contents, 1)]
+    schema = "file_id BIGINT, path STRING, name STRING, source_dir STRING, file_format STRING, size BIGINT, modification_time BIGINT, landed_at TIMESTAMP_NTZ"
+    lines = [(i, n, x) for i, own in enumerate(contents, 1) for n, x in enumerate(own, 1)]
+    return stored(spark.createDataFrame(files, schema), spark.createDataFrame(lines, "file_id BIGINT, line_no INT, value STRING"))
+
+
+def test_a_stream_stopped_by_its_first_load_has_no_orders(spark, data_root):
+    folder = _landed(spark, reports.JSON_FOLDER, [['{"order_id": 1, "_rescued_data": "x"}']]).folder
+    for table in ("ingest_targets", "ingest_runs"):
+        spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").where("target = 'retail.orders_frozen'").write.parquet(f"{folder}/{table}.parquet")
+    assert [tuple(r) for r in reports.approx_distinct_orders(spark, folder).collect()] == [("retail.orders_frozen", 0.0)]
