@@ -9,9 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayside import reports
-from quayside.operators.tables import Table
-from quayside.streaming.autoload import start_stream
-from test_goldens import T0, stored
+from quayside.operators.tables import LOAD_ID, Table
+from quayside.session import new_workspace
+from quayside.streaming import autoload
+from quayside.streaming.autoload import ScheduledStream, start_stream
+from test_goldens import DIR, T0, runs, spec, stored
 
 
 def _write(folder, name, records):
@@ -55,6 +57,16 @@ def _landed(spark, folder, contents):
     return stored(spark.createDataFrame(files, schema), spark.createDataFrame(lines, "file_id BIGINT, line_no INT, value STRING"))
 
 
+def test_files_far_behind_a_stop_are_not_parsed(spark, monkeypatch):
+    monkeypatch.setattr(autoload, "STRETCH_BYTES", 1)
+    narrow = '{"order_id": 1, "order_status": "A made-up order with a long status, for the test"}'
+    landing = _landed(spark, DIR, [[narrow], [narrow[:-1] + ', "order_amount": 5}']] + [[narrow]] * 6)
+    job = ScheduledStream(spark, spec("t.strict", mode="failOnNewColumns"), landing, new_workspace(spark, "test"))
+    assert [(o.status, o.rows) for o in job.run(runs(8))] == [("ok", 1)] + [("failed", 0)] * 7
+    counted = spark.read.parquet(f"{job.state.root}/keys").select(LOAD_ID).distinct().collect()
+    assert {r[LOAD_ID] for r in counted} == {0, 1}
+
+
 def test_a_stream_stopped_by_its_first_load_has_no_orders(spark, data_root):
     folder = _landed(spark, reports.JSON_FOLDER, [['{"order_id": 1, "_rescued_data": "x"}']]).folder
     for table in ("ingest_targets", "ingest_runs"):
