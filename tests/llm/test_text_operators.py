@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from quayside.llm import chat
 from quayside.llm.bpe import BytePairTokenizer
 from quayside.llm.decontaminate import contaminated
 from quayside.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from quayside.llm.text_arrays import blocks, words_of
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -118,3 +120,15 @@ def test_attachments_leave_placeholders_in_order(spark):
     assert talk.formatted == "<|im_start|>user\nsee\n<|image|>\n<|audio|>\n<||image|>\n<|document|><|im_end|>\n"
     assert [tuple(a) for a in talk.attachments] == [("image", "s3://a.png", 512), ("audio", "b.wav", 100), ("document", None, 600)]
     assert talk.attachment_tokens == 1212
+
+
+def test_large_batches_are_hashed_in_little_memory():
+    texts = pa.array(["Some words of a text. " * 50] * 8000)
+    tracemalloc.start()
+    try:
+        hashed = sum(len(words_of(block).hashes()) for _, block in blocks(texts))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert hashed == 8000 * 250
+    assert peak < 60_000_000
