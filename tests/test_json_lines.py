@@ -113,3 +113,19 @@ def test_only_one_whole_object_is_valid(spark):
     kinds = [r["_kind"] for r in df.select("_kind").collect()]
     assert J.OBJECT not in kinds[: len(bad)]
     assert kinds[len(bad) :] == [J.OBJECT, J.OBJECT]
+
+
+def test_lines_are_parsed_in_compiled_code(spark):
+    df = spark.createDataFrame([(LINES[0],)], "value STRING")
+    plan = J.with_parsed_lines(df)._jdf.queryExecution().executedPlan().toString()
+    # Spark interprets what is within a lambda.
+    assert "lambda" not in plan
+
+
+def test_text_columns_keep_spelling_that_values_forget(spark):
+    written = ["-0", "0", "0.10", "-5", "1E3", "12345678901234567890", '{"b":1.50,"a":[0.0]}', "true"]
+    df = spark.createDataFrame([(i, f'{{"at": "20:01:26.0", "a" :\t{w}}}') for i, w in enumerate(written)], "n INT, value STRING")
+    rows = J.with_parsed_lines(df).select("n", "_text", *J.typed_columns(F.col("_obj"), {"a": J.STRING, "at": J.STRING})).orderBy("n").collect()
+    assert [r["a"] for r in rows] == written and {r["at"] for r in rows} == {"20:01:26.0"}
+    # Plain integers, texts and booleans need no second reading.
+    assert [r["_text"] is None for r in rows] == [w in ("0", "-5", "true") for w in written]
