@@ -35,6 +35,8 @@ from quayside.llm.text_arrays import blocks, mixed, ragged, shingle_sets, words_
 SHINGLE_WORDS = 5
 SIMILARITY = 85  # percent, unless told otherwise
 LEAST_SIMILARITY = 60  # below, an item would need more entries than its sketch has places
+# A sketch keeps one byte of each of so many minwise shingles.  It travels with every tree entry,
+# and unlike texts agree in one place of 256 by chance, far below any threshold.
 SKETCH = 64
 SMALL_NODE = 2_000
 DEPTH = 3
@@ -85,7 +87,7 @@ def sketched(text: str, n_entries: int) -> Column:
                 for k, factor in enumerate(_FACTORS):
                     least[some, k] = np.minimum.reduceat(keys * factor, first[some])
             least = mixed(least)
-            places = (least & np.uint64(0xFFFF)).astype("<u2")
+            places = (least & np.uint64(0xFF)).astype(np.uint8)
             entries = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(block) + 1) * n_entries, pa.int32()), pa.array(np.ascontiguousarray(least[:, :n_entries]).view(np.int64).ravel())
             )
@@ -107,7 +109,7 @@ def _compare_nodes(batches: Iterator[pa.RecordBatch], similarity: int) -> Iterat
     matches = sketch_matches(similarity)
     for table in whole_groups(batches, "node"):
         node, size = table["node"].to_numpy(), table["n_shingles"].to_numpy()
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype="<u2").reshape(len(node), SKETCH)
+        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), dtype=np.uint8).reshape(len(node), SKETCH)
         left, right, at = [], [], np.arange(len(node))
         for step in range(1, len(node)):
             at = at[at + step < len(node)]
@@ -177,7 +179,7 @@ def _nodes(items: DataFrame) -> tuple[DataFrame, DataFrame]:
         # Each node draws the place of the sketch by which its items branch.
         place = F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(SKETCH))
         branch = large.select("node", "item").join(items.select("item", "sketch"), "item").withColumn("place", place)
-        token = F.expr("substring(sketch, cast(2 * place + 1 as int), 2)")
+        token = F.expr("substring(sketch, cast(place + 1 as int), 1)")
         level = branch.select("item", F.xxhash64("node", "place", token).alias("node"))
     return small.join(sketches, "item"), deep
 

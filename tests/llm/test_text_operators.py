@@ -14,7 +14,7 @@ import corpus_pipeline
 from quayside.llm import chat
 from quayside.llm.bpe import BytePairTokenizer
 from quayside.llm.decontaminate import contaminated
-from quayside.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from quayside.llm.near_duplicates import SKETCH, drop_near_duplicates, near_duplicates, sketched
 from quayside.llm.text_arrays import blocks, words_of
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -132,3 +132,9 @@ def test_large_batches_are_hashed_in_little_memory():
         tracemalloc.stop()
     assert hashed == 8000 * 250
     assert peak < 60_000_000
+
+
+def test_sketches_take_one_byte_a_place(spark):
+    texts = spark.createDataFrame([("one two three four five six",), (None,)], "text string")
+    sizes = texts.select(sketched("text", 12).alias("s")).select(F.length("s.sketch")).collect()
+    assert [r[0] for r in sizes] == [SKETCH, SKETCH]
